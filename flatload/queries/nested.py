@@ -150,7 +150,7 @@ def lists_to_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _text_sql(col: str, fields: list[str] | None) -> str:
+def list_text_sql(col: str, fields: list[str] | None) -> str:
     # A list of only NULL elements gives '' (NULL elements are skipped).
     if fields is None:
         text = f"array_to_string({col}, ',')"
@@ -163,11 +163,11 @@ def _text_sql(col: str, fields: list[str] | None) -> str:
 
 LISTS_TO_STRINGS_SQL = f"""
 SELECT stonumber, destinationpoint,
-  {_text_sql('deliveryorderlist', ['deliveryordernumber', 'deliveryorderstatus'])} AS deliveryorderlist,
-  {_text_sql('nonserializedmateriallist', ['materialcode', 'quantity'])} AS nonserializedmateriallist,
-  {_text_sql('serializedmateriallist', ['serialnumber'])} AS serializedmateriallist,
-  {_text_sql('stolineitem', ['lineitemid', 'materialcode', 'quantity', 'uom'])} AS stolineitem,
-  {_text_sql('trackingnumberlist', None)} AS trackingnumberlist
+  {list_text_sql('deliveryorderlist', ['deliveryordernumber', 'deliveryorderstatus'])} AS deliveryorderlist,
+  {list_text_sql('nonserializedmateriallist', ['materialcode', 'quantity'])} AS nonserializedmateriallist,
+  {list_text_sql('serializedmateriallist', ['serialnumber'])} AS serializedmateriallist,
+  {list_text_sql('stolineitem', ['lineitemid', 'materialcode', 'quantity', 'uom'])} AS stolineitem,
+  {list_text_sql('trackingnumberlist', None)} AS trackingnumberlist
 FROM transfer_orders
 """
 

@@ -15,7 +15,6 @@ STAGING_CSV = {
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

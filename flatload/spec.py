@@ -64,6 +64,12 @@ class NestedSpec:
                 return c
         raise KeyError(table)
 
+    def child_by_list(self, list_column: str) -> ChildSpec:
+        for c in self.children:
+            if c.list_column == list_column:
+                return c
+        raise KeyError(list_column)
+
     def child_key(self) -> list[str]:
         return [*self.key, self.position]
 

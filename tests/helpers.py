@@ -20,7 +20,8 @@ def normalize(value):
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
+        # A struct: its field values in declared order, as Spark rows give them.
+        return tuple(normalize(v) for v in value.values())
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     if hasattr(value, "asDict"):
