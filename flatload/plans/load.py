@@ -139,3 +139,39 @@ def incremental_extract(spark: SparkSession, nested: DataFrame, spec: NestedSpec
     state.append(MARK_TABLE, record)
     log.info("high-water mark %s -> %s", mark, new_mark)
     return written
+
+
+def reload_with_report(spark: SparkSession, nested: DataFrame, spec: NestedSpec, target: ParquetTarget) -> DataFrame:
+    """Reload the target tables and report ``table_name, rows_before, record_count``.
+
+    ``rows_before`` is what each table held before the reload (0 for a
+    table that did not exist), ``record_count`` what it holds after, read
+    back. The before-counts are taken (six numbers) before anything is
+    replaced.
+    """
+    before = {}
+    for name in spec.table_names():
+        before[name] = target.read(name).count() if target.exists(name) else 0
+    reload(nested, spec, target)
+    after = table_counts({t: target.read(t) for t in spec.table_names()})
+    before_df = spark.createDataFrame(list(before.items()), "table_name string, rows_before long")
+    return before_df.join(after, "table_name").select("table_name", "rows_before", "record_count").orderBy("table_name")
+
+
+def restart_with_report(spark: SparkSession, nested: DataFrame, spec: NestedSpec, target: ParquetTarget) -> DataFrame:
+    """Resume a stopped extract load and report ``table_name, record_count, repeated_keys`` per table."""
+    restartable_extract(spark, nested, spec, target)
+    frames = []
+    for name in spec.table_names():
+        key = list(spec.key) if name == spec.parent_table else spec.child_key()
+        df = target.read(name)
+        counts = df.agg(F.count(F.lit(1)).cast("long").alias("record_count"))
+        frames.append(
+            counts.unionByName(repeated_keys(df, key), allowMissingColumns=True)
+            .agg(F.max("record_count").alias("record_count"), F.max("repeated_keys").alias("repeated_keys"))
+            .select(F.lit(name).alias("table_name"), "record_count", "repeated_keys")
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.orderBy("table_name")
