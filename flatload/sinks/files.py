@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV settings that make a staging write and read an exact round trip:
@@ -40,6 +41,13 @@ def write_parquet(
     With ``partition_by`` each distinct value gets its own folder, so a read
     filtered on that column lists only the matching folders.
     """
+    if partition_by:
+        # Range-partition on the folder columns, then on a hash of the whole
+        # row: each task writes a few neighbouring folders (about one file per
+        # folder instead of one per task and folder), and a folder holding a
+        # large share of the rows is still split across several tasks. The
+        # hash is deterministic, so a retried task writes the same rows.
+        df = df.repartitionByRange(*[F.col(c) for c in partition_by], F.xxhash64(*[F.col(c) for c in df.columns]))
     writer = df.write.mode(mode).option("compression", compression)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)

@@ -2,10 +2,10 @@
 
 The file stream source records every file it hands to a micro-batch in the
 query's checkpoint, so after a stop and restart a file is never read again
-and no file is skipped. Each batch parses its files' lines into the staged
-tables and writes them under its batch id (replacing any earlier attempt);
-the loaded tables are resolved from all batches: one parent row per order
-key, child rows without exact repeats, across files.
+and no file is skipped. Each batch writes its files' numbered lines under its
+batch id (replacing any earlier attempt); the loaded tables are parsed from
+all recorded lines: one parent row per order key, child rows without exact
+repeats, across files.
 """
 
 from __future__ import annotations
@@ -40,28 +40,32 @@ def arriving_lines(spark: SparkSession, landing: str, files_per_batch: int = 1)
 
 
 def ingest_arriving_files(spark: SparkSession, landing: str, spec: NestedSpec, root: str, checkpoint: str,
-                          sep: str = "|", table_pattern: str = PARENT_FOLDER, files_per_batch: int = 1,
+                          table_pattern: str = PARENT_FOLDER, files_per_batch: int = 1,
                           trigger: dict | None = None) -> None:
-    """Parse each batch of newly arrived files into staged rows under ``root``."""
+    """Record each batch of newly arrived files as numbered lines under ``root/lines``.
+
+    One write per batch: the lines with their file, number and table. The
+    tables are parsed from all recorded lines by ``loaded_tables``.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         raw = batch.select("file_path", "_block", F.monotonically_increasing_id().alias("_rid"), "line")
         lines = number_lines(raw).withColumn("table_name", F.regexp_extract("file_path", table_pattern, 1))
-        for table in spec.table_names():
-            rows = parse_delimited(lines.where(F.col("table_name") == table), staged_schema(spec, table), sep,
-                                   keep_position=table == spec.parent_table)
-            write_batch(rows, f"{root}/rows/{table}", batch_id)
-        write_batch(lines.select("table_name", "file_path").distinct(), f"{root}/files", batch_id)
+        write_batch(lines, f"{root}/lines", batch_id)
 
     run_available(arriving_lines(spark, landing, files_per_batch), handle, checkpoint, trigger=trigger)
 
 
-def loaded_tables(spark: SparkSession, spec: NestedSpec, root: str) -> dict[str, DataFrame]:
-    """The tables as loaded from every batch so far."""
+def loaded_tables(spark: SparkSession, spec: NestedSpec, root: str, sep: str = "|") -> dict[str, DataFrame]:
+    """The tables as loaded from every file recorded so far.
+
+    The parent keeps one row per order key (latest update, then first
+    staged); children drop exact repeats, across files.
+    """
+    lines = spark.read.parquet(f"{root}/lines")
+
     def rows(table: str) -> DataFrame:
-        schema = staged_schema(spec, table)
-        df = spark.read.parquet(f"{root}/rows/{table}").drop("batch_id")
-        return df.select(*(["file_path", "line_number"] if table == spec.parent_table else []),
-                         *[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return parse_delimited(lines.where(F.col("table_name") == table), staged_schema(spec, table), sep,
+                               keep_position=table == spec.parent_table)
 
     out = {spec.parent_table: conform_to_target(dedup_parent(rows(spec.parent_table), spec), spec)}
     for child in spec.children:
@@ -71,7 +75,7 @@ def loaded_tables(spark: SparkSession, spec: NestedSpec, root: str) -> dict[str,
 
 def ingest_report(spark: SparkSession, spec: NestedSpec, root: str) -> DataFrame:
     """``table_name, files_processed, rows_loaded`` per table."""
-    files = spark.read.parquet(f"{root}/files").groupBy("table_name").agg(
+    files = spark.read.parquet(f"{root}/lines").groupBy("table_name").agg(
         F.count_distinct("file_path").cast("long").alias("files_processed"))
     tables = loaded_tables(spark, spec, root)
     counts = None
