@@ -159,8 +159,9 @@ def backfill_late_cycle_events(spark: SparkSession, base_dir: str) -> DataFrame:
     missed = devices.missed_by_cycle(history(spark, base_dir)).select(
         "history_id", "postingdate", "ingested_at", "cycle_end", "file_date"
     )
-    return write_and_read(spark, missed, f"{run_folder(spark, 'cycle-backfill')}/missed",
-                          partition_by=["file_date"])
+    # One folder per cycle stamp, so a catch-up run exports each cycle's folder.
+    files.write_parquet(missed, f"{run_folder(spark, 'cycle-backfill')}/missed", partition_by=["file_date"])
+    return missed
 
 
 BACKFILL_LATE_CYCLE_EVENTS_SQL = """
