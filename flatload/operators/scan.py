@@ -30,12 +30,16 @@ def _order_key(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("double")
 
 
-def _bucket(key: Column, cuts: list[float]) -> Column:
-    # Bucket i holds keys in [cuts[i-1], cuts[i]); one comparison per cut.
-    out = F.lit(0)
-    for c in cuts:
-        out = out + (key >= F.lit(c)).cast("int")
-    return out
+def _bucket(key: Column, cuts: list[float], lo: int = 0, hi: int | None = None) -> Column:
+    """Bucket i holds keys in [cuts[i-1], cuts[i]): a balanced binary search over the cuts.
+
+    A row takes about log2(len(cuts)) comparisons, however many buckets there are.
+    """
+    hi = len(cuts) + 1 if hi is None else hi
+    if hi - lo == 1:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key >= F.lit(cuts[mid - 1]), _bucket(key, cuts, mid, hi)).otherwise(_bucket(key, cuts, lo, mid))
 
 
 def running_max_before(df: DataFrame, order_column: str, value_column: str, out_column: str,

@@ -221,10 +221,12 @@ def window_count_stream(stream: DataFrame, group: Column, posted: str, ingested:
             return
         ts_type = batch.schema[ingested].dataType
         write_batch(spark.createDataFrame([(now,)], f"high_water {ts_type.simpleString()}"), f"{root}/progress", batch_id)
-        deadline = F.col("window_end") + F.lit(lateness)
-        final = deadline < ts_literal(now, ts_type)
+        # Final now: window_end + lateness < now, and not already final before.
+        # Written as a plain range on window_end so Parquet statistics skip
+        # the partial files of older windows.
+        final = F.col("window_end") < ts_literal(now - lateness, ts_type)
         if before is not None:
-            final = final & (deadline >= ts_literal(before, ts_type))
+            final = final & (F.col("window_end") >= ts_literal(before - lateness, ts_type))
         totals = (
             spark.read.parquet(f"{root}/partials").where(F.col("batch_id") <= batch_id)
             .where(final)
