@@ -192,3 +192,24 @@ WHERE l.stonumber IS NULL OR s.stonumber IS NULL
    OR s.lineitemid IS DISTINCT FROM l.lineitemid OR s.materialcode IS DISTINCT FROM l.materialcode
    OR s.quantity IS DISTINCT FROM l.quantity OR s.uom IS DISTINCT FROM l.uom
 """
+
+
+def stale_loaded_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded orders whose latest change in the feed is newer than their loaded update time.
+
+    These are the keys the next upsert must touch. A loaded row with no
+    update time counts as older than any change.
+    """
+    loaded = read_table(spark, base_dir, "loaded_orders").select(*KEY, "lastupdateddate")
+    latest = latest_changes(read_table(spark, base_dir, "order_changes"), ["change_id", "changed_at", "status"])
+    joined = loaded.join(latest, KEY, "inner")
+    return joined.where(F.col("lastupdateddate").isNull() | (F.col("changed_at") > F.col("lastupdateddate"))).select(
+        *KEY, F.col("lastupdateddate").alias("loaded_updated_at"), "change_id", "changed_at", "status")
+
+
+STALE_LOADED_ORDERS_SQL = f"""
+WITH {LATEST_CHANGES_CTE}
+SELECT t.stonumber, t.destinationpoint, t.lastupdateddate AS loaded_updated_at, l.change_id, l.changed_at, l.status
+FROM loaded_orders t JOIN latest l ON t.stonumber = l.stonumber AND t.destinationpoint = l.destinationpoint
+WHERE t.lastupdateddate IS NULL OR l.changed_at > t.lastupdateddate
+"""

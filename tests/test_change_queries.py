@@ -16,6 +16,7 @@ CASES = [
     (q.reconcile_counts, q.RECONCILE_COUNTS_SQL),
     (q.reconcile_parent_rows, q.RECONCILE_PARENT_ROWS_SQL),
     (q.reconcile_child_lists, q.RECONCILE_CHILD_LISTS_SQL),
+    (q.stale_loaded_orders, q.STALE_LOADED_ORDERS_SQL),
 ]
 
 
