@@ -10,11 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatload.functions.columns import recode_by_substring
 from flatload.queries import read_table
-from flatload.queries.devices import rules
+from flatload.queries.devices import RECODE_BY_SUBSTRING_SQL, rules
 from flatload.session import run_folder
 from flatload.streaming import feeds
 
@@ -84,9 +83,8 @@ def stream_device_history_cycles(spark: SparkSession, base_dir: str) -> DataFram
     return feeds.window_totals(spark, folder)
 
 
-def stream_device_history_cycles_sql(recode_sql: str) -> str:
-    return f"""
-WITH recoded AS ({recode_sql}),
+STREAM_DEVICE_HISTORY_CYCLES_SQL = f"""
+WITH recoded AS ({RECODE_BY_SUBSTRING_SQL}),
 e AS (
   SELECT time_bucket(INTERVAL 15 MINUTE, d.postingdate) AS window_start, r.recoded AS api_group, d.ingested_at
   FROM device_history d JOIN recoded r USING (history_id)
@@ -96,12 +94,3 @@ SELECT window_start, window_start + INTERVAL 15 MINUTE AS window_end, api_group,
 FROM e WHERE ingested_at <= window_start + INTERVAL 75 MINUTE
 GROUP BY ALL
 """
-
-
-def _device_sql() -> str:
-    from flatload.queries.devices import RECODE_BY_SUBSTRING_SQL
-
-    return stream_device_history_cycles_sql(RECODE_BY_SUBSTRING_SQL)
-
-
-STREAM_DEVICE_HISTORY_CYCLES_SQL = _device_sql()

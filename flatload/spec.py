@@ -9,7 +9,7 @@ below is one instance.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -43,7 +43,6 @@ class NestedSpec:
     # Child position column, part of every child key.
     position: str = "sequence_id"
     max_bytes: int = 255
-    extra: dict = field(default_factory=dict)
 
     @property
     def list_columns(self) -> list[str]:
@@ -100,11 +99,6 @@ class NestedSpec:
         fields += [T.StructField(n, t, True) for n, t in child.element_fields]
         return T.StructType(fields)
 
-    def table_schema(self, table: str) -> T.StructType:
-        if table == self.parent_table:
-            return self.target_schema()
-        return self.child_schema(self.child(table))
-
 
 S, TS, I = T.StringType(), T.TimestampNTZType(), T.IntegerType()
 
