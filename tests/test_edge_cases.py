@@ -177,3 +177,25 @@ def test_plans_push_filters_prune_columns_and_stay_in_the_jvm(spark, sf001):
     for query in (nested.lists_to_strings, nested.profile_list_sizes, nested.row_count_report):
         p = plan(query(spark, sf001))
         assert "EvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_hot_key_is_combined_before_the_shuffle(spark):
+    # One key holds a third of the rows; the rest are spread over many keys.
+    hot = [("HOT", i, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i % 500)) for i in range(3000)]
+    cold = [(f"K{i % 2000}", i, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i % 700)) for i in range(6000)]
+    df = spark.createDataFrame(hot + cold, "k string, id long, t timestamp_ntz").repartition(8)
+    best = quality.keep_one_per_key(df, ["k"], [*quality.newest_first("t"), -F.col("id")])
+    assert "partial_min_by" in plan(best)
+    got = dict((r[0], (r[1], r[2])) for r in best.collect())
+    want = {}
+    for k, i, t in hot + cold:
+        if k not in want or (t, i) > (want[k][1], want[k][0]):
+            want[k] = (i, t)
+    assert got == want
+
+    from flatload.operators.changes import latest_per_key
+
+    latest = latest_per_key(df, ["k"], "t", "id", ["id", "t"], count_name="n")
+    p = plan(latest)
+    assert "partial_min_by" in p and "partial_first" in p
+    assert dict((r[0], r[3]) for r in latest.collect())["HOT"] == 3000
