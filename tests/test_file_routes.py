@@ -12,7 +12,7 @@ from flatload.queries.staged import STAGED_ROOT
 from flatload.sinks.targets import ParquetTarget
 from flatload.sources.delimited import read_delimited_files, read_text_lines
 from flatload.spec import TRANSFER_ORDER as SPEC
-from tests import staged_reference as ref
+from tests import staged_brute_force as ref
 from tests.helpers import spark_rows
 
 

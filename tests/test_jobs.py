@@ -13,7 +13,7 @@ from flatload.queries import jobs as q
 from flatload.queries import nested, read_table
 from flatload.sinks.targets import ParquetTarget
 from flatload.spec import TRANSFER_ORDER as SPEC
-from tests import staged_reference as ref
+from tests import staged_brute_force as ref
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = [
