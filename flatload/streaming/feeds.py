@@ -86,11 +86,45 @@ def upsert_changes(stream: DataFrame, key: Sequence[str], time_column: str, id_c
                   output_mode="update", trigger=trigger)
 
 
+def _latest_snapshot(spark: SparkSession, table_root: str) -> tuple[DataFrame | None, int]:
+    snapshots = read_batches(spark, f"{table_root}/snapshots")
+    if snapshots is None:
+        return None, -1
+    upto = snapshots.agg(F.max("upto").alias("u")).first()["u"]
+    return snapshots.where(F.col("upto") == upto).drop("upto"), upto
+
+
+def _resolved(spark: SparkSession, table_root: str, key: Sequence[str], upto: int | None = None) -> DataFrame:
+    # Newest snapshot plus the update sets written after it (up to ``upto``).
+    snapshot, since = _latest_snapshot(spark, table_root)
+    updates = spark.read.parquet(f"{table_root}/updates").where(F.col("batch_id") > since)
+    if upto is not None:
+        updates = updates.where(F.col("batch_id") <= upto)
+    rows = updates.drop("batch_id")
+    if snapshot is not None:
+        rows = snapshot.unionByName(rows)
+    return rows.groupBy(*key).agg(F.max("latest").alias("latest"))
+
+
 def current_rows(spark: SparkSession, table_root: str, key: Sequence[str]) -> DataFrame:
-    """One row per key: its latest change over all update sets."""
-    updates = spark.read.parquet(f"{table_root}/updates")
-    best = updates.groupBy(*key).agg(F.max("latest").alias("latest"))
-    return best.select(*key, "latest.*")
+    """One row per key: its latest change, from the newest snapshot and the update sets after it."""
+    return _resolved(spark, table_root, key).select(*key, "latest.*")
+
+
+def compact_updates(spark: SparkSession, table_root: str, key: Sequence[str]) -> int:
+    """Fold every update set written so far into a new snapshot; returns the last batch folded.
+
+    Reads then take the newest snapshot and only the update sets after it,
+    so their cost stays bounded by the number of keys plus recent changes,
+    not by the length of the stream's history. Safe to run while the stream
+    runs: update sets written later are simply not folded yet.
+    """
+    upto = spark.read.parquet(f"{table_root}/updates").agg(F.max("batch_id").alias("b")).first()["b"]
+    if upto is None:
+        return -1
+    resolved = _resolved(spark, table_root, key, upto)
+    resolved.write.mode("overwrite").parquet(f"{table_root}/snapshots/upto={upto}")
+    return upto
 
 
 # -- late arrivals -------------------------------------------------------------

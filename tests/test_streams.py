@@ -70,6 +70,28 @@ def test_order_changes_across_batches_and_restart(spark, sf001, scratch):
     assert batches == {0, 1, 2, 3, 4}
 
 
+def test_compacted_updates_read_the_same(spark, sf001, scratch):
+    prepared = os.path.join(scratch, "prepared")
+    landing = os.path.join(scratch, "feed")
+    os.makedirs(prepared)
+    os.makedirs(landing)
+    files = split_by_arrival(sf001, "order_changes", "received_at, change_id", 4, prepared)
+    schema = q.read_table(spark, sf001, "order_changes").schema
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    for path in files[:2]:
+        shutil.copy2(path, landing)
+    feeds.upsert_changes(staged_stream(spark, landing, schema), q.KEY, "changed_at", "change_id", ["status"], table, ckpt)
+    assert feeds.compact_updates(spark, table, q.KEY) == 1
+    for path in files[2:]:
+        shutil.copy2(path, landing)
+    feeds.upsert_changes(staged_stream(spark, landing, schema), q.KEY, "changed_at", "change_id", ["status"], table, ckpt)
+    got = feeds.current_rows(spark, table, q.KEY).select(*q.KEY, "change_id", "changed_at", "status")
+    assert_same_rows(got, q.STREAM_ORDER_CHANGES_SQL, sf001)
+    assert feeds.compact_updates(spark, table, q.KEY) == 3
+    again = feeds.current_rows(spark, table, q.KEY).select(*q.KEY, "change_id", "changed_at", "status")
+    assert_same_rows(again, q.STREAM_ORDER_CHANGES_SQL, sf001)
+
+
 def test_late_changes_across_batches(spark, odd, scratch):
     landing = os.path.join(scratch, "feed")
     os.makedirs(landing)
