@@ -129,10 +129,15 @@ def hour_pair(ts: str | Column) -> Column:
 
 
 def quarter_hour_floor(ts: str | Column) -> Column:
-    """The clock quarter hour holding ``ts`` (10:07 gives 10:00)."""
+    """The clock quarter hour holding ``ts`` (10:07:30.5 gives 10:00).
+
+    Subtracts the minutes past the quarter and the seconds as an interval, so
+    no time zone is involved (a truncation through the session zone could
+    shift a wall-clock time inside a daylight-saving gap).
+    """
     c = _col(ts)
-    return F.date_trunc("hour", c).cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.floor(F.minute(c) / 15) * 15, F.lit(0)
+    return c - F.make_dt_interval(
+        F.lit(0), F.lit(0), F.minute(c) % 15, F.date_part(F.lit("SECOND"), c).cast("decimal(18,6)")
     )
 
 

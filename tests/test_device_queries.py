@@ -111,3 +111,19 @@ def test_cycle_export_window(spark):
     ]
     got = devices.events_in_cycle(spark.createDataFrame(rows, schema), run).select("history_id").collect()
     assert sorted(r[0] for r in got) == [1, 3]
+
+
+def test_cycle_functions_ignore_the_session_time_zone(spark):
+    # 02:07:30 on 2024-03-10 does not exist in New York (clocks jump from 02:00 to 03:00).
+    stamps = [dt.datetime(2024, 3, 10, 2, 7, 30, 250000), dt.datetime(2024, 11, 3, 1, 44, 59)]
+    labels = C.cycle_labels("ts")
+    cols = [C.cycle_number("ts"), C.quarter_hour_floor("ts"), labels["file_date"], labels["end_date"],
+            C.hour_pair("ts")]
+    utc = spark_rows(_frame(spark, stamps).select(*cols))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = spark_rows(_frame(spark, stamps).select(*cols))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
+    assert utc[0] == (7, dt.datetime(2024, 3, 10, 2, 0), "20240310015230", "10-03-2024 02:07:30", (1, 2))
