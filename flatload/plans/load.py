@@ -68,7 +68,7 @@ def reload(nested: DataFrame, spec: NestedSpec, target) -> None:
     load_tables(target, tables, spec.table_names(), mode="append")
 
 
-def finished_tables(spark: SparkSession, target: ParquetTarget) -> set[str]:
+def finished_tables(spark: SparkSession, target) -> set[str]:
     """Tables a run has recorded as completely written."""
     if not target.exists(PROGRESS_TABLE):
         return set()
@@ -76,7 +76,7 @@ def finished_tables(spark: SparkSession, target: ParquetTarget) -> set[str]:
     return {r["table_name"] for r in rows}
 
 
-def restartable_extract(spark: SparkSession, nested: DataFrame, spec: NestedSpec, target: ParquetTarget) -> list[str]:
+def restartable_extract(spark: SparkSession, nested: DataFrame, spec: NestedSpec, target) -> list[str]:
     """Load the formed tables so that a stopped run can be resumed without loss or repeats.
 
     Tables recorded as finished are skipped; any other table is rewritten
@@ -107,7 +107,7 @@ def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def saved_mark(spark: SparkSession, target: ParquetTarget, initial: dt.datetime) -> dt.datetime:
+def saved_mark(spark: SparkSession, target, initial: dt.datetime) -> dt.datetime:
     """The high-water mark saved by the last completed run, or ``initial`` before any."""
     if not target.exists(MARK_TABLE):
         return initial
@@ -141,7 +141,7 @@ def incremental_extract(spark: SparkSession, nested: DataFrame, spec: NestedSpec
     return written
 
 
-def reload_with_report(spark: SparkSession, nested: DataFrame, spec: NestedSpec, target: ParquetTarget) -> DataFrame:
+def reload_with_report(spark: SparkSession, nested: DataFrame, spec: NestedSpec, target) -> DataFrame:
     """Reload the target tables and report ``table_name, rows_before, record_count``.
 
     ``rows_before`` is what each table held before the reload (0 for a
@@ -158,7 +158,7 @@ def reload_with_report(spark: SparkSession, nested: DataFrame, spec: NestedSpec,
     return before_df.join(after, "table_name").select("table_name", "rows_before", "record_count").orderBy("table_name")
 
 
-def restart_with_report(spark: SparkSession, nested: DataFrame, spec: NestedSpec, target: ParquetTarget) -> DataFrame:
+def restart_with_report(spark: SparkSession, nested: DataFrame, spec: NestedSpec, target) -> DataFrame:
     """Resume a stopped extract load and report ``table_name, record_count, repeated_keys`` per table."""
     restartable_extract(spark, nested, spec, target)
     frames = []

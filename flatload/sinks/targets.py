@@ -1,7 +1,8 @@
 """Target stores: where a job loads its tables.
 
 A target holds named tables and supports the few operations a load needs:
-append, replace (keeping the table's definition), read back and exists.
+append, replace (keeping the table's definition), create, read back and
+exists. Jobs take either kind.
 ``ParquetTarget`` keeps each table as a Parquet folder on a shared file
 system; ``JdbcTarget`` keeps them in a relational database.
 """
@@ -74,3 +75,14 @@ class JdbcTarget:
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         return jdbc.read_table(self.spark, self.url, self.name(table), self.options)
+
+    def create(self, table: str, schema: T.StructType) -> None:
+        """Create an empty table with ``schema``, or empty an existing one keeping its definition."""
+        self.replace(table, self.spark.createDataFrame([], schema))
+
+    def exists(self, table: str) -> bool:
+        try:
+            self.read(table).schema
+        except Exception:  # a missing table surfaces as the database driver's SQL error
+            return False
+        return True
