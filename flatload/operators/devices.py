@@ -75,8 +75,10 @@ def approx_distinct_per_group(events: DataFrame, group: str, value: str, rsd: fl
     """HyperLogLog++ estimate of distinct non-NULL ``value`` per ``group``.
 
     With ``rsd=0.01`` the relative standard error is 1%, so a 5% error bound
-    holds at five standard errors. Each group's sketch is a fixed few KB, and
-    partial sketches merge map-side, so a hot group costs no more than others.
+    holds at five standard errors. Each group's sketch has a fixed size (about
+    13 KB at this precision) whatever its count, and partial sketches merge
+    map-side, so a hot group costs no more than others; memory grows with the
+    number of groups (locations), not with rows.
     """
     return events.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
 
