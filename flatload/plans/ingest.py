@@ -18,6 +18,7 @@ from flatload.operators import quality
 from flatload.operators.normalize import conform_to_target
 from flatload.plans import staging
 from flatload.plans.load import load_tables
+from flatload.sources.delimited import read_text_lines
 from flatload.spec import NestedSpec
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,7 @@ def dedup_parent(parent_with_position: DataFrame, spec: NestedSpec, time_column:
     return quality.keep_one_per_key(parent_with_position, spec.key, order, columns=columns)
 
 
-def staged_rows(lines: DataFrame, spec: NestedSpec, root: str, sep: str = "|") -> dict[str, DataFrame]:
+def staged_rows(lines: DataFrame, spec: NestedSpec, root: str | None, sep: str = "|") -> dict[str, DataFrame]:
     """The six staged tables as read, before any de-duplication (parent with line positions)."""
     out = {spec.parent_table: staging.read_staged(lines, spec, spec.parent_table, root, sep, keep_position=True)}
     for child in spec.children:
@@ -54,9 +55,13 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def ingest(spark: SparkSession, lines: DataFrame, spec: NestedSpec, root: str, target,
+def ingest(spark: SparkSession, lines: DataFrame, spec: NestedSpec, root: str | None, target,
            sep: str = "|") -> DataFrame:
-    """Load the six staged file sets into ``target``; report rows read, loaded and removed."""
+    """Load the six staged file sets into ``target``; report rows read, loaded and removed.
+
+    A table's files are those under ``root/<TABLE>/``, or, with no ``root``,
+    those in any folder named for the table.
+    """
     rows = staged_rows(lines, spec, root, sep)
     load_tables(target, loadable(rows, spec), spec.table_names(), mode="append")
     counts = None
@@ -78,3 +83,13 @@ def ingest(spark: SparkSession, lines: DataFrame, spec: NestedSpec, root: str, t
     for name, read, loaded, removed in result:
         log.info("%s: read %d, loaded %d, duplicates removed %d", name, read, loaded, removed)
     return spark.createDataFrame(result, REPORT_SCHEMA)
+
+
+def ingest_folder(spark: SparkSession, folder: str, spec: NestedSpec, target, sep: str = "|") -> DataFrame:
+    """Ingest staged files under ``folder`` (one sub-folder per table) into ``target``.
+
+    The files' lines are numbered per file in parallel (``read_text_lines``),
+    so the parent's tie-break by file and line works on real files too.
+    """
+    lines = read_text_lines(spark, folder, recursiveFileLookup="true")
+    return ingest(spark, lines, spec, None, target, sep)

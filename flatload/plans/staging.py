@@ -8,7 +8,10 @@ round-trip settings).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatload.functions.columns import list_to_text
@@ -25,10 +28,17 @@ def staged_schema(spec: NestedSpec, table: str) -> T.StructType:
     return spec.child_schema(spec.child(table))
 
 
-def read_staged(lines: DataFrame, spec: NestedSpec, table: str, root: str, sep: str = "|",
+def table_lines(lines: DataFrame, table: str, root: str | None) -> DataFrame:
+    """Lines of files under ``root/<table>/``, or, with no ``root``, of files in a folder named ``table``."""
+    if root is not None:
+        return lines_under(lines, f"{root}/{table}")
+    return lines.where(F.col("file_path").rlike("/" + re.escape(table) + "/[^/]+$"))
+
+
+def read_staged(lines: DataFrame, spec: NestedSpec, table: str, root: str | None, sep: str = "|",
                 keep_position: bool = False) -> DataFrame:
     """Rows of one staged table from a lines table, typed by its fixed schema."""
-    return parse_delimited(lines_under(lines, f"{root}/{table}"), staged_schema(spec, table), sep, keep_position)
+    return parse_delimited(table_lines(lines, table, root), staged_schema(spec, table), sep, keep_position)
 
 
 def staged_parent(nested: DataFrame, spec: NestedSpec) -> DataFrame:

@@ -39,4 +39,9 @@ def test_ingest_from_real_files_equals_lines_table(spark, sf001, scratch):
     lines = read_text_lines(spark, os.path.join(scratch, "files"), recursiveFileLookup="true")
     root = "file:" + os.path.join(scratch, "files", STAGED_ROOT)
     report = ingest.ingest(spark, lines, SPEC, root, ParquetTarget(spark, os.path.join(scratch, "target")))
-    assert sorted(spark_rows(report)) == sorted(spark_rows(jobs.job_ingest(spark, sf001)))
+    expected = sorted(spark_rows(jobs.job_ingest(spark, sf001)))
+    assert sorted(spark_rows(report)) == expected
+    # The same files, found by their folder names under the main staging folder.
+    folder = os.path.join(scratch, "files", STAGED_ROOT)
+    by_folder = ingest.ingest_folder(spark, folder, SPEC, ParquetTarget(spark, os.path.join(scratch, "target2")))
+    assert sorted(spark_rows(by_folder)) == expected
