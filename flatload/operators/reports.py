@@ -40,7 +40,7 @@ def count_rows(df: DataFrame, name: str = "record_count") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def _unpivot(aggregated: DataFrame, rows: list[tuple[str, list[Column]]], columns: list[str]) -> DataFrame:
+def unpivot(aggregated: DataFrame, rows: list[tuple[str, list[Column]]], columns: list[str]) -> DataFrame:
     # One input row with all measures -> one output row per label.
     structs = [
         F.struct(F.lit(label).alias(columns[0]), *[v.alias(n) for v, n in zip(values, columns[1:])])
@@ -63,7 +63,7 @@ def formed_table_counts(nested: DataFrame, spec: NestedSpec) -> DataFrame:
     ]
     totals = nested.agg(*aggs)
     rows = [(t, [F.col(t).cast("long")]) for t in spec.table_names()]
-    return _unpivot(totals, rows, ["table_name", "record_count"]).orderBy("table_name")
+    return unpivot(totals, rows, ["table_name", "record_count"]).orderBy("table_name")
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -107,7 +107,7 @@ def profile_list_sizes(nested: DataFrame, spec: NestedSpec) -> DataFrame:
         n = c.list_column
         rows.append((n, [F.col(f"{n}__{m}").cast("long") for m in ("null", "empty", "filled", "elements", "null_elements")]
                      + [F.col(f"{n}__max").cast("int")]))
-    return _unpivot(
+    return unpivot(
         totals, rows,
         ["list_name", "null_lists", "empty_lists", "filled_lists", "elements", "null_elements", "max_length"],
     )
