@@ -9,6 +9,7 @@ counts what was read from the files and what the target holds afterwards.
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from flatload.operators import quality
 from flatload.operators.normalize import conform_to_target
 from flatload.plans import staging
 from flatload.plans.load import load_tables
-from flatload.sources.delimited import read_text_lines
+from flatload.sources.delimited import lines_under, read_text_lines
 from flatload.spec import NestedSpec
 
 log = logging.getLogger(__name__)
@@ -47,6 +48,20 @@ def loadable(rows: dict[str, DataFrame], spec: NestedSpec) -> dict[str, DataFram
     return out
 
 
+def data_line_counts(lines: DataFrame, spec: NestedSpec, root: str | None) -> DataFrame:
+    """``table_name, n``: data lines (not a file's first line, not empty) per staged table."""
+    folder = (F.regexp_extract("file_path", "^" + re.escape(root.rstrip("/") + "/") + "([^/]+)/", 1)
+              if root is not None else F.regexp_extract("file_path", r"/([^/]+)/[^/]+$", 1))
+    data = lines.where((F.col("line_number") > 1) & (F.col("line") != ""))
+    if root is not None:
+        data = lines_under(data, root)
+    return (
+        data.select(folder.alias("table_name"))
+        .where(F.col("table_name").isin(*spec.table_names()))
+        .groupBy("table_name").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    )
+
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("rows_read", T.LongType()),
@@ -64,15 +79,15 @@ def ingest(spark: SparkSession, lines: DataFrame, spec: NestedSpec, root: str |
     """
     rows = staged_rows(lines, spec, root, sep)
     load_tables(target, loadable(rows, spec), spec.table_names(), mode="append")
-    counts = None
+    # Every data line gives exactly one row, so rows read are counted from
+    # the lines in one grouped pass, without parsing them again.
+    counts = data_line_counts(lines, spec, root).select(
+        "table_name", F.col("n").alias("rows_read"), F.lit(0).cast("long").alias("rows_loaded"))
     for name in spec.table_names():
-        part = rows[name].agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(name).alias("table_name"), F.col("n").alias("rows_read"), F.lit(0).cast("long").alias("rows_loaded")
-        ).unionByName(
+        counts = counts.unionByName(
             target.read(name).agg(F.count(F.lit(1)).alias("n")).select(
                 F.lit(name).alias("table_name"), F.lit(0).cast("long").alias("rows_read"), F.col("n").alias("rows_loaded"))
         )
-        counts = part if counts is None else counts.unionByName(part)
     report = (
         counts.groupBy("table_name")
         .agg(F.sum("rows_read").cast("long").alias("rows_read"), F.sum("rows_loaded").cast("long").alias("rows_loaded"))

@@ -118,14 +118,14 @@ def migrate(spark: SparkSession, nested: DataFrame, spec: NestedSpec, staging_ro
     frames = [formed_table_counts(nested, spec).select(
         "table_name", F.col("record_count").alias("source_count"),
         F.lit(0).cast("long").alias("rejected_count"), F.lit(0).cast("long").alias("target_count"))]
+    frames.append(rejected.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).select(
+        "table_name", F.lit(0).cast("long").alias("source_count"),
+        F.col("n").alias("rejected_count"), F.lit(0).cast("long").alias("target_count")))
     for name in spec.table_names():
-        rej = rejected.where(F.col("table_name") == name).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(name).alias("table_name"), F.lit(0).cast("long").alias("source_count"),
-            F.col("n").alias("rejected_count"), F.lit(0).cast("long").alias("target_count"))
         tgt = target.read(name).agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(name).alias("table_name"), F.lit(0).cast("long").alias("source_count"),
             F.lit(0).cast("long").alias("rejected_count"), F.col("n").alias("target_count"))
-        frames += [rej, tgt]
+        frames.append(tgt)
     combined = frames[0]
     for f in frames[1:]:
         combined = combined.unionByName(f)
