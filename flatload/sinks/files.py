@@ -47,7 +47,14 @@ def write_parquet(
         # folder instead of one per task and folder), and a folder holding a
         # large share of the rows is still split across several tasks. The
         # hash is deterministic, so a retried task writes the same rows.
-        df = df.repartitionByRange(*[F.col(c) for c in partition_by], F.xxhash64(*[F.col(c) for c in df.columns]))
+        # The task count is the session's shuffle parallelism, stated
+        # explicitly so that adaptive execution does not merge small ranges:
+        # with many small folders (say one per quarter hour) a merged range
+        # would leave one task creating thousands of files one after another.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(
+            tasks, *[F.col(c) for c in partition_by], F.xxhash64(*[F.col(c) for c in df.columns])
+        )
     writer = df.write.mode(mode).option("compression", compression)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
