@@ -1,4 +1,4 @@
-"""Staged data read from real files: Spark's CSV reader and numbered text lines."""
+"""Real-file routes: Spark's CSV reader, numbered text lines and partitioned Parquet writes."""
 
 from __future__ import annotations
 
