@@ -19,6 +19,8 @@ from flatload.operators.normalize import conform_to_target
 from flatload.plans import staging
 from flatload.operators.reports import formed_table_counts
 from flatload.plans.load import load_tables
+from flatload.session import run_folder
+from flatload.sinks import files
 from flatload.spec import NestedSpec
 
 log = logging.getLogger(__name__)
@@ -48,37 +50,62 @@ def parent_reasons(parent: DataFrame, spec: NestedSpec) -> DataFrame:
     return with_counts.withColumn("reason", reason).drop("_copies")
 
 
-def child_reasons(child: DataFrame, rejected_parent_keys: DataFrame, parent_keys: DataFrame,
-                  spec: NestedSpec) -> DataFrame:
+def parent_key_status(checked_parent: DataFrame, spec: NestedSpec) -> DataFrame:
+    """One row per non-NULL parent key: ``_rejected`` is true when any row with that key is rejected.
+
+    A single table that tells a child both whether its parent exists and
+    whether the parent is rejected, so each child table needs one join.
+    """
+    keyed = F.lit(True)
+    for k in spec.key:
+        keyed = keyed & F.col(k).isNotNull()
+    return (
+        checked_parent.where(keyed)
+        .groupBy(*spec.key)
+        .agg(F.max(F.col("reason").isNotNull()).alias("_rejected"))
+    )
+
+
+def child_reasons(child: DataFrame, key_status: DataFrame, spec: NestedSpec) -> DataFrame:
     """A child table with a ``reason`` column: NULL when loadable.
 
     First match wins: 'null_key', 'too_long', 'parent_rejected' (its parent
-    row is rejected), 'orphan' (no parent row at all).
+    row is rejected), 'orphan' (no parent row at all). ``key_status`` is
+    ``parent_key_status`` of the checked parent.
     """
     null_key = F.lit(False)
     for k in [*spec.key, spec.position]:
         null_key = null_key | quality.missing(k)
-    marked = (
-        child.join(rejected_parent_keys.withColumn("_rejected", F.lit(True)), list(spec.key), "left")
-        .join(parent_keys.withColumn("_known", F.lit(True)), list(spec.key), "left")
-    )
+    marked = child.join(key_status, list(spec.key), "left")
     reason = (
         F.when(null_key, "null_key")
         .when(quality.too_long_any(child, spec.max_bytes), "too_long")
         .when(F.col("_rejected"), "parent_rejected")
-        .when(F.col("_known").isNull(), "orphan")
+        .when(F.col("_rejected").isNull(), "orphan")
     )
-    return marked.withColumn("reason", reason).drop("_rejected", "_known")
+    return marked.withColumn("reason", reason).drop("_rejected")
 
 
 def quarantine(tables: dict[str, DataFrame], spec: NestedSpec) -> dict[str, DataFrame]:
-    """Each table with a ``reason`` column (NULL for loadable rows)."""
-    parent = parent_reasons(tables[spec.parent_table], spec)
+    """Each table with a ``reason`` column (NULL for loadable rows).
+
+    The checked parent is read by the load, by the rejected-row report and
+    by every child's check, so it is computed once and written as Parquet
+    in a new folder under the session's shared checkpoint folder (it
+    survives a lost executor, and the key-status read takes only the key
+    and reason columns); without it each of those reads would repeat the
+    parent's scan, key count and join.
+    """
+    parent_table = tables[spec.parent_table]
+    spark = parent_table.sparkSession
+    checked_parent = parent_reasons(parent_table, spec)
+    path = f"{run_folder(spark, 'checked-parent')}/{spec.parent_table}"
+    files.write_parquet(checked_parent, path)
+    parent = spark.read.schema(checked_parent.schema).parquet(path).select(*checked_parent.columns)
     out = {spec.parent_table: parent}
-    rejected_keys = quality.distinct_keys(parent.where(F.col("reason").isNotNull()), spec.key)
-    parent_keys = quality.distinct_keys(parent, spec.key)
+    key_status = parent_key_status(parent, spec)
     for child in spec.children:
-        out[child.table] = child_reasons(tables[child.table], rejected_keys, parent_keys, spec)
+        out[child.table] = child_reasons(tables[child.table], key_status, spec)
     return out
 
 

@@ -150,7 +150,8 @@ def test_quarantine_reasons(spark):
     tables = {SPEC.parent_table: parent}
     for c in SPEC.children:
         tables[c.table] = kids if c is child else spark.createDataFrame([], SPEC.child_schema(c))
-    rejected = spark_rows(migrate.rejected_rows(migrate.quarantine(tables, SPEC), SPEC))
+    checked = migrate.quarantine(tables, SPEC)
+    rejected = spark_rows(migrate.rejected_rows(checked, SPEC))
     assert sorted(rejected, key=repr) == sorted([
         ("STOCKTRANSFERORDER", "", "D2", None, "null_key"),
         ("STOCKTRANSFERORDER", "S3", "D3", None, "too_long"),
@@ -160,6 +161,12 @@ def test_quarantine_reasons(spark):
     ], key=repr)
     lengths = spark_rows(quality.check_max_length(parent, ["stonumber"], 255))
     assert lengths == [("S3", "boxnumber", 256, 128)]
+    # A child is checked with one join against the written, checked parent,
+    # reading only its key and reason; the parent's key count is not redone.
+    child_plan = plan(checked[child.table])
+    assert child_plan.count("Join ") == 1
+    assert "ReadSchema: struct<stonumber:string,destinationpoint:string,reason:string>" in child_plan
+    assert "_copies" not in child_plan
 
 
 def plan(df) -> str:
