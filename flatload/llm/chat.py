@@ -61,15 +61,11 @@ def choose_paths(nodes: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     levels, reach, count = [links], links, links.count()
     while 2 ** (len(levels) - 1) <= count and not reach.where("up is not null").isEmpty():
         above = reach.select(F.col("tree").alias("t"), F.col("node").alias("n"), F.col("up").alias("u"), F.col("total").alias("more"), F.col("length").alias("longer"))
-        joined = reach.join(above, (F.col("tree") == F.col("t")) & (F.col("up") == F.col("n")), "left")
-        reach = written(
-            joined.select(
-                "tree", "node", F.col("u").alias("up"),
-                (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length"),
-            ),
-            "reply-reach",
+        # Nodes that know their root are done; only the others look further up.
+        moved = reach.join(above, (F.col("tree") == F.col("t")) & (F.col("up") == F.col("n"))).select(
+            "tree", "node", F.col("u").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("length") + F.col("longer")).alias("length")
         )
+        reach = written(moved.unionByName(reach.where("up is null")), "reply-reach")
         levels.append(reach)
 
     ended = reach.where("up is null").join(leaves, ["tree", "node"])
