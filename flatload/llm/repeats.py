@@ -270,6 +270,11 @@ def _merged(spans: list | None) -> list[tuple[int, int]]:
     return out
 
 
+def kept_bytes(data: bytes, gone: list[tuple[int, int]]) -> bytes:
+    edges = [0, *(e for span in gone for e in span), len(data)]
+    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+
 def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = True) -> DataFrame:
     """Cut repeated passages out of ``documents`` (``doc_id``, ``text``).
 
@@ -287,8 +292,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = T
             rows = []
             for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["spans"]):
                 data, gone = text.encode("utf-8", "surrogatepass"), _merged(found)
-                edges = [0, *(e for span in gone for e in span), len(data)]
-                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                kept = kept_bytes(data, gone)
                 rows.append((doc_id, len(data), len(data) - len(kept), len(gone), kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
@@ -300,3 +304,30 @@ def without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document once all strings of 400 bytes that occur twice are gone."""
     cut = remove_repeats(read_table(spark, base_dir, "documents", "doc_id", "text"), 400, keep_first=False)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cut_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+    """The documents with later copies of long passages cut out of their texts.
+
+    Keeps the input's columns; ``n_chars`` follows the text where it is present. The
+    bytes of a character that a cut splits go with the cut. Documents of which
+    nothing is left go; those without text to begin with stay.
+    """
+    whole = documents.select("doc_id", "text", F.struct("*").alias("document"))
+    keyed = whole.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    texts = keyed.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), "text_key")
+    spans = repeated_spans(texts, length, keep_first=True).select(F.col("doc_id").alias("of"), F.col("text_key").alias("of_key"), "spans")
+
+    @F.pandas_udf("string")
+    def cut(text: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([t if f is None else kept_bytes(t.encode("utf-8", "surrogatepass"), _merged(f)).decode("utf-8", "ignore") for t, f in zip(text, found)], dtype=object)
+
+    joined = keyed.join(spans, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_key")), "left")
+    joined = joined.withColumn("left_over", F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut("text", "spans")))
+    joined = joined.where("spans is null or left_over <> ''")
+    changed = {"text": F.col("left_over"), "n_chars": F.length("left_over")}
+    types = dict(documents.dtypes)
+    return joined.select(*(
+        F.when(F.col("spans").isNull(), F.col("document")[c]).otherwise(changed[c].cast(types[c])).alias(c) if c in changed else F.col("document")[c].alias(c)
+        for c in documents.columns
+    ))
