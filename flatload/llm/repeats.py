@@ -121,7 +121,7 @@ def suffix_order(data: bytes, length: int) -> np.ndarray:
     """
     padded = data + bytes(length + 8)
     words = np.ndarray((len(data) + length,), ">u8", padded, 0, (1,)).astype(np.uint64)
-    order = np.argsort(words, kind="stable")
+    order = np.argsort(words)
     rank = np.empty(len(words), np.int64)
     new = np.append(True, words[order[1:]] != words[order[:-1]])
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
@@ -131,8 +131,9 @@ def suffix_order(data: bytes, length: int) -> np.ndarray:
         sizes = np.bincount(rank[: len(data)], minlength=len(rank))
         open_at = np.flatnonzero(sizes[rank[: len(data)]] > 1)
         following = rank[open_at + step]
-        order = np.lexsort((following, rank[open_at]))
-        group, second = rank[open_at][order], following[order]
+        group = rank[open_at]
+        order = np.argsort(group * len(rank) + following)
+        group, second = group[order], following[order]
         new_group = np.append(True, group[1:] != group[:-1])
         new = new_group | np.append(True, second[1:] != second[:-1])
         places = np.arange(len(order))
