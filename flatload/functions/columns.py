@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from flatload.spec import ChildSpec
 
-# A recoding rule set is configuration, not data: it is collected to the
-# driver and compiled into one expression, so it must stay small.
-MAX_RULES = 10_000
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -31,34 +27,23 @@ def recode_by_substring(column: str | Column, rules: Sequence[tuple[str, str]])
     Rules apply in order and each sees the previous rule's output, so a
     replacement can be replaced again. Match text is literal (no pattern
     syntax); an empty match text matches every non-NULL value; NULL stays
-    NULL. The cascade is one ``aggregate`` over a literal array of rules, so
-    the expression grows linearly with the number of rules.
+    NULL. A replacement is a constant, so what later rules make of it is known
+    beforehand, and the first rule that matches a value decides.
     """
-    if not rules:
-        return _col(column)
-    rule_array = F.array(
-        *[F.struct(F.lit(m).alias("m"), F.lit(r).alias("r")) for m, r in rules]
-    )
-    return F.aggregate(
-        rule_array,
-        _col(column).cast("string"),
-        lambda acc, rule: F.when(
-            F.contains(F.lower(acc), F.lower(rule["m"])), rule["r"]
-        ).otherwise(acc),
-    )
+    chosen = None
+    for i, (match, value) in enumerate(rules):
+        for later, replacement in rules[i + 1 :]:
+            if later.lower() in value.lower():
+                value = replacement
+        found = F.contains(F.lower(_col(column).cast("string")), F.lit(match.lower()))
+        chosen = F.when(found, value) if chosen is None else chosen.when(found, value)
+    return _col(column) if chosen is None else chosen.otherwise(_col(column).cast("string"))
 
 
 def load_rules(rules: DataFrame, order: str = "rule_order", match: str = "match_text",
                replacement: str = "replacement") -> list[tuple[str, str]]:
-    """Collect an ordered rule table to the driver, refusing an unbounded one."""
-    rows = (
-        rules.select(order, match, replacement)
-        .orderBy(F.col(order).asc_nulls_last())
-        .limit(MAX_RULES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a rule table holds at most {MAX_RULES} rules")
+    """Collect an ordered rule table, which is configuration and doesn't grow with the data."""
+    rows = rules.select(order, match, replacement).orderBy(F.col(order).asc_nulls_last()).collect()
     return [(r[match], r[replacement]) for r in rows]
 
 

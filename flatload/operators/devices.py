@@ -70,17 +70,16 @@ def collapse_double_postings(events: DataFrame, id_column: str = "history_id",
     )
 
 
-def approx_distinct_per_group(events: DataFrame, group: str, value: str, rsd: float = 0.01,
+def approx_distinct_per_group(events: DataFrame, group: str, value: str, size_log2: int = 14,
                               name: str = "approx_distinct") -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL ``value`` per ``group``.
+    """Sketched estimate of distinct non-NULL ``value`` per ``group``.
 
-    With ``rsd=0.01`` the relative standard error is 1%, so a 5% error bound
-    holds at five standard errors. Each group's sketch has a fixed size (about
-    13 KB at this precision) whatever its count, and partial sketches merge
-    map-side, so a hot group costs no more than others; memory grows with the
-    number of groups (locations), not with rows.
+    A sketch of 2^14 slots has a standard error below 1% and counts small groups
+    exactly. Its size is fixed whatever the count, and partial sketches merge
+    map-side, so a hot group costs no more than others.
     """
-    return events.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
+    sketch = F.hll_sketch_agg(value, F.lit(size_log2))
+    return events.groupBy(group).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias(name))
 
 
 def latest_state(events: DataFrame, key: Sequence[str], time_column: str, id_column: str,

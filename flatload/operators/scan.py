@@ -19,9 +19,6 @@ from pyspark.sql import types as T
 
 from flatload.operators.quality import ntz_micros
 
-# The most buckets a scan uses; the carry table has one row per bucket.
-MAX_BUCKETS = 1024
-
 
 def _order_key(df: DataFrame, column: str) -> Column:
     dtype = df.schema[column].dataType
@@ -48,7 +45,7 @@ def running_max_before(df: DataFrame, order_column: str, value_column: str, out_
     over rows with a strictly smaller order value (NULL when there is none)."""
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    n = max(1, min(n, MAX_BUCKETS))
+    relative_error = min(relative_error, 1 / (4 * n))
     per_value = (
         df.where(F.col(order_column).isNotNull())
         .groupBy(order_column).agg(F.max(value_column).alias("_m"))
@@ -58,7 +55,7 @@ def running_max_before(df: DataFrame, order_column: str, value_column: str, out_
     bucketed = per_value.withColumn("_b", _bucket(F.col("_k"), cuts))
     within = Window.partitionBy("_b").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
     local = bucketed.withColumn("_local", F.max("_m").over(within))
-    # At most MAX_BUCKETS rows: safe to order in one task and to broadcast.
+    # One row per bucket: safe to order in one task and to broadcast.
     across = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         bucketed.groupBy("_b").agg(F.max("_m").alias("_bm"))

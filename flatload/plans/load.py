@@ -68,23 +68,24 @@ def reload(nested: DataFrame, spec: NestedSpec, target) -> None:
     load_tables(target, tables, spec.table_names(), mode="append")
 
 
-def finished_tables(spark: SparkSession, target) -> set[str]:
-    """Tables a run has recorded as completely written."""
+def finished_tables(spark: SparkSession, target, run: str) -> set[str]:
+    """Tables that ``run`` has recorded as completely written."""
     if not target.exists(PROGRESS_TABLE):
         return set()
-    rows = target.read(PROGRESS_TABLE).select("table_name").distinct().collect()
+    rows = target.read(PROGRESS_TABLE).where(F.col("run") == run).select("table_name").distinct().collect()
     return {r["table_name"] for r in rows}
 
 
-def restartable_extract(spark: SparkSession, nested: DataFrame, spec: NestedSpec, target) -> list[str]:
+def restartable_extract(spark: SparkSession, nested: DataFrame, spec: NestedSpec, target, run: str) -> list[str]:
     """Load the formed tables so that a stopped run can be resumed without loss or repeats.
 
-    Tables recorded as finished are skipped; any other table is rewritten
+    ``run`` names the load, such as its snapshot's date: repeat the name to resume
+    it, and use another for the next load. Tables it has finished are skipped; any other table is rewritten
     completely (whatever a stopped run left in it is replaced), then recorded
     as finished. The parent is written before the children. Returns the
     tables written by this run.
     """
-    done = finished_tables(spark, target)
+    done = finished_tables(spark, target, run)
     tables = form_tables(nested, spec, keep_empty=False)
     written = []
     for name in spec.table_names():
@@ -92,7 +93,7 @@ def restartable_extract(spark: SparkSession, nested: DataFrame, spec: NestedSpec
             log.info("skipping finished table %s", name)
             continue
         target.replace(name, tables[name])
-        record = spark.range(1).select(F.lit(name).alias("table_name"),
+        record = spark.range(1).select(F.lit(run).alias("run"), F.lit(name).alias("table_name"),
                                        F.current_timestamp().alias("finished_at"))
         target.append(PROGRESS_TABLE, record)
         written.append(name)
@@ -158,9 +159,9 @@ def reload_with_report(spark: SparkSession, nested: DataFrame, spec: NestedSpec,
     return before_df.join(after, "table_name").select("table_name", "rows_before", "record_count").orderBy("table_name")
 
 
-def restart_with_report(spark: SparkSession, nested: DataFrame, spec: NestedSpec, target) -> DataFrame:
-    """Resume a stopped extract load and report ``table_name, record_count, repeated_keys`` per table."""
-    restartable_extract(spark, nested, spec, target)
+def restart_with_report(spark: SparkSession, nested: DataFrame, spec: NestedSpec, target, run: str) -> DataFrame:
+    """Resume the extract load ``run`` and report ``table_name, record_count, repeated_keys`` per table."""
+    restartable_extract(spark, nested, spec, target, run)
     frames = []
     for name in spec.table_names():
         key = list(spec.key) if name == spec.parent_table else spec.child_key()

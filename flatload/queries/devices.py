@@ -219,9 +219,14 @@ SELECT serialnumber, history_id, materialcode, location, eventtype, postingdate
 """
 
 
+#: Events after which a device is no longer in stock where they were posted.
+STOCK_REMOVING_EVENTS = ("SHIPPED", "ACTIVATED")
+
+
 def extract_stock_on_hand(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stock on hand: serials per location and material whose latest in-range event is there, loaded."""
+    """Stock on hand: serials per location and material whose latest in-range event left them there, loaded."""
     state = serialized_material(history(spark, base_dir), DEFAULT_RANGE_START, DEFAULT_RANGE_END)
+    state = state.where(F.coalesce(~F.col("eventtype").isin(*STOCK_REMOVING_EVENTS), F.lit(True)))
     out = state.groupBy("location", "materialcode").agg(
         F.count(F.lit(1)).alias("serial_count"), F.max("postingdate").alias("last_posting")
     )
@@ -230,7 +235,7 @@ def extract_stock_on_hand(spark: SparkSession, base_dir: str) -> DataFrame:
 
 EXTRACT_STOCK_ON_HAND_SQL = f"""
 SELECT location, materialcode, COUNT(*) AS serial_count, MAX(postingdate) AS last_posting
-FROM ({EXTRACT_SERIALIZED_MATERIAL_SQL}) GROUP BY location, materialcode
+FROM ({EXTRACT_SERIALIZED_MATERIAL_SQL}) WHERE eventtype IS NULL OR eventtype NOT IN {STOCK_REMOVING_EVENTS} GROUP BY location, materialcode
 """
 
 

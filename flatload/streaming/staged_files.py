@@ -25,11 +25,13 @@ from flatload.streaming.feeds import run_available, write_batch
 PARENT_FOLDER = r"/([^/]+)/[^/]+$"
 
 
-def arriving_lines(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def arriving_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of staged text lines with their file and block, oldest files first."""
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
+        reader.option("recursiveFileLookup", "true")
         .text(landing)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
@@ -40,7 +42,7 @@ def arriving_lines(spark: SparkSession, landing: str, files_per_batch: int = 1)
 
 
 def ingest_arriving_files(spark: SparkSession, landing: str, spec: NestedSpec, root: str, checkpoint: str,
-                          table_pattern: str = PARENT_FOLDER, files_per_batch: int = 1,
+                          table_pattern: str = PARENT_FOLDER, files_per_batch: int | None = None,
                           trigger: dict | None = None) -> None:
     """Record each batch of newly arrived files as numbered lines under ``root/lines``.
 

@@ -92,8 +92,10 @@ def test_restartable_extract_skips_finished_and_rewrites_partial(spark, sf001, s
     src = nested.read_source(spark, sf001)
     # A stopped run: the parent half written, nothing recorded as finished.
     target.replace(SPEC.parent_table, src.select(*SPEC.target_columns).limit(50))
-    assert load.restartable_extract(spark, src, SPEC, target) == SPEC.table_names()
-    assert load.restartable_extract(spark, src, SPEC, target) == []
+    assert load.restartable_extract(spark, src.limit(10), SPEC, target, "monday") == SPEC.table_names()
+    assert load.restartable_extract(spark, src.limit(10), SPEC, target, "monday") == []
+    # The next load starts anew, whatever the one before has finished.
+    assert load.restartable_extract(spark, src, SPEC, target, "tuesday") == SPEC.table_names()
     counts = dict(duckdb_rows(nested.ROW_COUNT_REPORT_SQL, sf001))
     for t in SPEC.table_names():
         assert target.read(t).count() == counts[t]
