@@ -31,7 +31,7 @@ UNKNOWN = "und"
 ALPHA, BETA, ABSOLUTE, SQUARED = 0.5, 1.0, 0.02, 0.001
 
 #: Characters whose features are counted at a time.
-CHARACTERS_PER_STEP = 2_000_000
+CHARACTERS_PER_STEP = 1_000_000
 
 
 def _slots(codes: np.ndarray, width: int) -> np.ndarray:

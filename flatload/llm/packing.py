@@ -30,7 +30,7 @@ from flatload.llm.tables import read_table, written
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
-#: Words whose ids a worker remembers; the memory starts anew when it is full.
+#: Words whose ids a task remembers; the memory starts anew when it is full.
 REMEMBERED_WORDS = 800_000
 
 #: Python splits here, tokenizers don't take these for white space.
@@ -125,6 +125,7 @@ def tokenized_pieces(documents: DataFrame, definition: str, capacity: int = 2048
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+        tokenizer.known = {}  # the worker lives on and needs its memory for other work
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, PIECES)
 

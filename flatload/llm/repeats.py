@@ -38,9 +38,9 @@ NAMED_BY = 128
 TEXTS_PER_NAME = 2_000
 
 #: Bytes of text in a suffix array, on average.
-ARRAY_BYTES = 4_000_000
+ARRAY_BYTES = 2_000_000
 
-_BYTES_PER_STEP = 4_000_000
+_BYTES_PER_STEP = 2_000_000
 
 #: Low bits that hold a position while hashes are compared; a step has fewer bytes than this.
 _PLACE = np.uint64((1 << 24) - 1)
