@@ -38,7 +38,7 @@ NAMED_BY = 128
 TEXTS_PER_NAME = 2_000
 
 #: Bytes of text in a suffix array, on average.
-ARRAY_BYTES = 2_000_000
+ARRAY_BYTES = 750_000
 
 _BYTES_PER_STEP = 2_000_000
 
