@@ -191,35 +191,37 @@ def score_documents(documents: DataFrame) -> DataFrame:
     answers = answers.unionByName(counts.where("is_word").select("is_word", "key", F.col("n").cast("double").alias("value")))
     answered = needs.select("chunk", "is_word", "key").join(answers, ["is_word", "key"])
 
-    def run(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    def run(chunk: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         known = known.sort_values("key")
         apart = {w: (k["key"].to_numpy(), k["value"].to_numpy()) for w, k in known.groupby("is_word")}
         look = lambda is_word, keys: apart[is_word][1][np.searchsorted(apart[is_word][0], keys)]
-        found = [[*words(text), b"\n"] for text in texts["text"]]
-        kinds_here = list(set().union(*found))
-        seen = dict(zip(kinds_here, look(True, _word_keys(kinds_here)))) if len(texts) else {}
-        data = [b" ".join(own[:-1]) + b"\n" for own in found]
-        sizes = np.array([len(d) for d in data])
-        scores = np.zeros(len(data))
-        ends = np.cumsum(sizes) // _STEP
-        for step in np.unique(ends):
-            part = np.flatnonzero(ends == step)
-            # Sorted, the strings go through the table in order; the low bits tell whose they are.
-            keys = strings([data[i] for i in part]).astype(np.uint64) << np.uint64(16)
-            for low in range(0, len(part), 1 << 16):
-                some = part[low : low + (1 << 16)]
-                first, last = sizes[part[:low]].sum(), sizes[part[: low + (1 << 16)]].sum()
-                mine = np.sort(keys[first:last] | np.repeat(np.arange(len(some), dtype=np.uint64), sizes[some]))
-                values = look(False, (mine >> np.uint64(16)).astype(np.int64))
-                scores[some] = np.bincount((mine & np.uint64(0xFFFF)).astype(np.int64), values, len(some))
         out = []
-        for i, own in enumerate(found):
-            counts_here = np.fromiter(map(seen.__getitem__, own), float, len(own))
-            base = np.log10((counts_here + 1) / (tokens + kinds + 1)).sum()
-            out.append((
-                texts["doc_id"].iloc[i], texts["learned"].iloc[i], len(own), int((counts_here > 0).sum()), tokens, base,
-                scores[i], -scores[i] / np.log10(2) / sizes[i],
-            ))
+        # Texts are taken apart a few at a time; their words need far more memory than they do.
+        for _, texts in chunk.groupby(chunk["text"].map(lambda t: len(t or "")).cumsum() // _STEP):
+            found = [[*words(text), b"\n"] for text in texts["text"]]
+            kinds_here = list(set().union(*found))
+            seen = dict(zip(kinds_here, look(True, _word_keys(kinds_here))))
+            data = [b" ".join(own[:-1]) + b"\n" for own in found]
+            sizes = np.array([len(d) for d in data])
+            scores = np.zeros(len(data))
+            ends = np.cumsum(sizes) // _STEP
+            for step in np.unique(ends):
+                part = np.flatnonzero(ends == step)
+                # Sorted, the strings go through the table in order; the low bits tell whose they are.
+                keys = strings([data[i] for i in part]).astype(np.uint64) << np.uint64(16)
+                for low in range(0, len(part), 1 << 16):
+                    some = part[low : low + (1 << 16)]
+                    first, last = sizes[part[:low]].sum(), sizes[part[: low + (1 << 16)]].sum()
+                    mine = np.sort(keys[first:last] | np.repeat(np.arange(len(some), dtype=np.uint64), sizes[some]))
+                    values = look(False, (mine >> np.uint64(16)).astype(np.int64))
+                    scores[some] = np.bincount((mine & np.uint64(0xFFFF)).astype(np.int64), values, len(some))
+            for i, own in enumerate(found):
+                counts_here = np.fromiter(map(seen.__getitem__, own), float, len(own))
+                base = np.log10((counts_here + 1) / (tokens + kinds + 1)).sum()
+                out.append((
+                    texts["doc_id"].iloc[i], texts["learned"].iloc[i], len(own), int((counts_here > 0).sum()), tokens, base,
+                    scores[i], -scores[i] / np.log10(2) / sizes[i],
+                ))
         return pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
 
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
