@@ -33,7 +33,7 @@ DEPTH = 5
 #: Characters of text in one chunk, and strings in one part of the tree, on average.
 CHUNK_CHARACTERS, PART_STRINGS = 20_000_000, 500_000
 
-_STEP = 4_000_000
+_STEP = 1_000_000
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in range(256))
 _HALF = np.log(0.5)
 
