@@ -4,19 +4,25 @@
     python -m flatload ingest  --staged FOLDER   --target FOLDER
     python -m flatload migrate --source SNAPSHOT --staging FOLDER --target FOLDER
     python -m flatload reload  --source SNAPSHOT --target FOLDER
+    python -m flatload restart --source SNAPSHOT --target FOLDER --run NAME
+    python -m flatload incremental --source SNAPSHOT --target FOLDER --since TIME
+    python -m flatload reconcile   --source SNAPSHOT --target FOLDER
 
 ``--source`` is a Parquet snapshot of the nested order table; ``--staged``
 holds one folder of delimited files per target table; targets are Parquet
-folders, one per table. Each job prints its report. Session settings come
+folders, one per table. Each job prints its report; ``reconcile`` exits with 1 when
+a table's row count differs from its source. Session settings come
 from ``spark-submit`` (or the defaults of a local run).
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from flatload.plans import ingest, load, migrate
 from flatload.sinks.targets import ParquetTarget
@@ -34,6 +40,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     staged.add_argument("--staged", required=True)
     staged.add_argument("--target", required=True)
     staged.add_argument("--sep", default="|")
+    staged.add_argument("--exact", action="store_true", help="the files were staged by this program")
     full = jobs.add_parser("migrate", help="stage, ingest, check and load; fail unless counts reconcile")
     full.add_argument("--source", required=True)
     full.add_argument("--staging", required=True)
@@ -41,6 +48,17 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     again = jobs.add_parser("reload", help="replace the target tables with a fresh extract")
     again.add_argument("--source", required=True)
     again.add_argument("--target", required=True)
+    resumed = jobs.add_parser("restart", help="load the tables that a stopped run has not finished")
+    resumed.add_argument("--source", required=True)
+    resumed.add_argument("--target", required=True)
+    resumed.add_argument("--run", required=True, help="name of the load; use a new one for each snapshot")
+    newer = jobs.add_parser("incremental", help="extract orders updated since the last run's mark")
+    newer.add_argument("--source", required=True)
+    newer.add_argument("--target", required=True)
+    newer.add_argument("--since", required=True, type=dt.datetime.fromisoformat, help="mark of the first run")
+    compared = jobs.add_parser("reconcile", help="compare row counts of source and target")
+    compared.add_argument("--source", required=True)
+    compared.add_argument("--target", required=True)
     return parser.parse_args(argv)
 
 
@@ -50,10 +68,22 @@ def main(argv: list[str] | None = None) -> int:
     target = ParquetTarget(spark, args.target)
     if args.job == "extract":
         report = load.extract(read_nested(spark, args.source), TRANSFER_ORDER, target)
+    elif args.job == "ingest" and args.exact:
+        report = ingest.ingest_exact(spark, args.staged, TRANSFER_ORDER, target, sep=args.sep)
     elif args.job == "ingest":
         report = ingest.ingest_folder(spark, args.staged, TRANSFER_ORDER, target, sep=args.sep)
     elif args.job == "migrate":
         report = migrate.migrate(spark, read_nested(spark, args.source), TRANSFER_ORDER, args.staging, target)
+    elif args.job == "restart":
+        report = load.restart_with_report(spark, read_nested(spark, args.source), TRANSFER_ORDER, target, args.run)
+    elif args.job == "incremental":
+        rows = load.incremental_extract(spark, read_nested(spark, args.source), TRANSFER_ORDER, args.target,
+                                        "lastupdateddate", args.since)
+        report = rows.agg(F.count("*").alias("orders"), F.max("lastupdateddate").alias("latest_update"))
+    elif args.job == "reconcile":
+        report = load.reconcile_target(read_nested(spark, args.source), TRANSFER_ORDER, target)
+        report.show(truncate=False)
+        return 0 if report.where("not matched").isEmpty() else 1
     else:
         report = load.reload_with_report(spark, read_nested(spark, args.source), TRANSFER_ORDER, target)
     report.show(truncate=False)

@@ -1,9 +1,9 @@
 """Change feeds: reduce to the latest change per key, and upsert into a target.
 
 A change feed may repeat a delivery, deliver changes out of order and hold
-several changes per key. ``latest_per_key`` reduces it with two grouped
-aggregations (one per change id, one per key) that both pre-combine
-map-side, so a key that changes very often is not gathered into one task.
+several changes per key. ``latest_per_key`` reduces it with one grouped
+aggregation, or two if it also counts changes. They pre-combine map-side, so
+a key that changes very often is not gathered into one task.
 ``merge_by_key`` is a full outer join on a key that is unique on both sides.
 """
 
@@ -26,19 +26,18 @@ def latest_per_key(changes: DataFrame, key: Sequence[str], time_column: str, id_
     """
     key = list(key)
     payload_cols = [c for c in columns if c not in key]
+    rank = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(newest_first(time_column))],
+                    (-F.col(id_column)).alias("_id"))
+    best = F.min_by(F.struct(*[F.col(c) for c in payload_cols]), rank).alias("_best")
+    if not count_name:
+        return changes.groupBy(*key).agg(best).select(*key, *[F.col(f"_best.{c}").alias(c) for c in payload_cols])
     carried = [c for c in dict.fromkeys([*payload_cols, time_column]) if c != id_column]
     once = changes.groupBy(*key, id_column).agg(
         F.any_value(F.struct(*[F.col(c) for c in carried])).alias("_c")
     )
     once = once.select(*key, id_column, "_c.*")
-    rank = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(newest_first(time_column))],
-                    (-F.col(id_column)).alias("_id"))
-    aggs = [F.min_by(F.struct(*[F.col(c) for c in payload_cols]), rank).alias("_best")]
-    if count_name:
-        aggs.append(F.count(F.lit(1)).alias(count_name))
-    best = once.groupBy(*key).agg(*aggs)
-    return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in payload_cols],
-                       *([count_name] if count_name else []))
+    counted = once.groupBy(*key).agg(best, F.count(F.lit(1)).alias(count_name))
+    return counted.select(*key, *[F.col(f"_best.{c}").alias(c) for c in payload_cols], count_name)
 
 
 def assert_unique_keys(df: DataFrame, key: Sequence[str], what: str = "change table") -> None:
@@ -90,5 +89,5 @@ def replace_children(children: DataFrame, replacements: DataFrame, changed_keys:
     Rows of other keys stay. When a list shrinks, its stale positions go
     too, because children are replaced per parent key, not per child key.
     """
-    kept = children.join(changed_keys.select(*key).distinct(), list(key), "left_anti")
+    kept = children.join(changed_keys.select(*key), list(key), "left_anti")
     return kept.unionByName(replacements.select(*children.columns))

@@ -67,14 +67,6 @@ def count_report(rows: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
                       (diff == 0).alias("matched"))
 
 
-def assert_matched(report: DataFrame) -> None:
-    """Fail the run when any table's counts differ."""
-    bad = report.where(~F.col("matched")).collect()
-    if bad:
-        raise RuntimeError("counts do not reconcile: " + ", ".join(
-            f"{r['table_name']} {r['source_count']} != {r['target_count']}" for r in bad))
-
-
 def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row: ``left_rows``, ``right_rows``, ``only_left``, ``only_right``.
 

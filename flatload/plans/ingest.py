@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from flatload.operators import quality
 from flatload.operators.normalize import conform_to_target
+from flatload.operators.reports import table_counts
 from flatload.plans import staging
 from flatload.plans.load import load_tables
 from flatload.sources.delimited import lines_under, read_text_lines
@@ -108,3 +109,24 @@ def ingest_folder(spark: SparkSession, folder: str, spec: NestedSpec, target, se
     """
     lines = read_text_lines(spark, folder, recursiveFileLookup="true")
     return ingest(spark, lines, spec, None, target, sep)
+
+
+def ingest_exact(spark: SparkSession, folder: str, spec: NestedSpec, target, sep: str = "|") -> DataFrame:
+    """Ingest the files that ``staging.stage_tables`` wrote under ``folder``; report as ``ingest`` does.
+
+    These files tell NULL from empty text and may hold line breaks within a value, so
+    every value arrives as it was staged. Of parent rows with the same key and update
+    time, the one with the smallest hash stays.
+    """
+    rows = staging.read_staged_files(spark, spec, folder, sep)
+    parent = rows[spec.parent_table]
+    order = [*quality.newest_first("lastupdateddate"), F.xxhash64(*parent.columns)]
+    tables = {spec.parent_table: conform_to_target(quality.keep_one_per_key(parent, spec.key, order), spec)}
+    for child in spec.children:
+        tables[child.table] = quality.drop_exact_copies(rows[child.table])
+    load_tables(target, tables, spec.table_names(), mode="append")
+    read = table_counts(rows).withColumnRenamed("record_count", "rows_read")
+    loaded = table_counts({t: target.read(t) for t in spec.table_names()}).withColumnRenamed("record_count", "rows_loaded")
+    return read.join(loaded, "table_name").select(
+        "table_name", "rows_read", "rows_loaded", (F.col("rows_read") - F.col("rows_loaded")).alias("duplicates_removed")
+    ).orderBy("table_name")

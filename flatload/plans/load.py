@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatload.operators.normalize import form_tables, ntz_literal
-from flatload.operators.reports import table_counts
+from flatload.operators.reports import formed_table_counts, table_counts
+from flatload.session import run_folder
 from flatload.sinks import files
 from flatload.sinks.targets import ParquetTarget
 from flatload.spec import NestedSpec
@@ -38,6 +39,12 @@ def snapshot(spark: SparkSession, nested: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_once(nested: DataFrame) -> DataFrame:
+    """A snapshot of ``nested`` in a new run folder, so that all tables formed from it agree."""
+    spark = nested.sparkSession
+    return snapshot(spark, nested, f"{run_folder(spark, 'source')}/nested")
+
+
 def load_tables(target, tables: dict[str, DataFrame], order: Sequence[str], mode: str = "append") -> None:
     """Write tables in ``order`` (parent first): ``append`` or ``replace`` each one."""
     for name in order:
@@ -50,7 +57,7 @@ def extract(nested: DataFrame, spec: NestedSpec, target) -> DataFrame:
 
     Result: ``table_name, record_count`` per table, counted from the target.
     """
-    tables = form_tables(nested, spec, keep_empty=False)
+    tables = form_tables(read_once(nested), spec, keep_empty=False)
     load_tables(target, tables, spec.table_names(), mode="append")
     return table_counts({t: target.read(t) for t in spec.table_names()})
 
@@ -62,7 +69,7 @@ def reload(nested: DataFrame, spec: NestedSpec, target) -> None:
     then the parent is written before the children. Running it again gives
     the same tables.
     """
-    tables = form_tables(nested, spec, keep_empty=False)
+    tables = form_tables(read_once(nested), spec, keep_empty=False)
     for name in reversed(spec.table_names()):
         target.replace(name, tables[name].limit(0))
     load_tables(target, tables, spec.table_names(), mode="append")
@@ -80,9 +87,10 @@ def restartable_extract(spark: SparkSession, nested: DataFrame, spec: NestedSpec
     """Load the formed tables so that a stopped run can be resumed without loss or repeats.
 
     ``run`` names the load, such as its snapshot's date: repeat the name to resume
-    it, and use another for the next load. Tables it has finished are skipped; any other table is rewritten
-    completely (whatever a stopped run left in it is replaced), then recorded
-    as finished. The parent is written before the children. Returns the
+    it, and use another for the next load. ``nested`` is the snapshot that belongs
+    to the run, as a resumed run reads it again. Tables the run has finished are
+    skipped; any other table is rewritten completely (whatever a stopped run left
+    in it is replaced), then recorded as finished. The parent is written before the children. Returns the
     tables written by this run.
     """
     done = finished_tables(spark, target, run)
@@ -130,7 +138,7 @@ def incremental_extract(spark: SparkSession, nested: DataFrame, spec: NestedSpec
     state = ParquetTarget(spark, root)
     mark = saved_mark(spark, state, initial_mark)
     increment = ParquetTarget(spark, f"{root.rstrip('/')}/since={mark.strftime('%Y%m%d%H%M%S%f')}")
-    selected = nested.where(F.col(time_column) > ntz_literal(mark))
+    selected = read_once(nested.where(F.col(time_column) > ntz_literal(mark)))
     tables = form_tables(selected, spec, keep_empty=False)
     load_tables(increment, tables, spec.table_names(), mode="replace")
     written = increment.read(spec.parent_table)
@@ -176,3 +184,12 @@ def restart_with_report(spark: SparkSession, nested: DataFrame, spec: NestedSpec
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.orderBy("table_name")
+
+
+def reconcile_target(nested: DataFrame, spec: NestedSpec, target) -> DataFrame:
+    """``table_name, source_count, target_count, matched``: rows the source forms and rows the target holds."""
+    formed = formed_table_counts(nested, spec).select("table_name", F.col("record_count").alias("source_count"))
+    loaded = table_counts({t: target.read(t) for t in spec.table_names()}).withColumnRenamed("record_count", "target_count")
+    return formed.join(loaded, "table_name").select(
+        "table_name", "source_count", "target_count", (F.col("source_count") == F.col("target_count")).alias("matched")
+    ).orderBy("table_name")

@@ -18,7 +18,7 @@ from flatload.operators import quality
 from flatload.operators.normalize import conform_to_target
 from flatload.plans import staging
 from flatload.operators.reports import formed_table_counts
-from flatload.plans.load import load_tables
+from flatload.plans.load import load_tables, read_once
 from flatload.session import run_folder
 from flatload.sinks import files
 from flatload.spec import NestedSpec
@@ -135,6 +135,7 @@ def migrate(spark: SparkSession, nested: DataFrame, spec: NestedSpec, staging_ro
     Result per table: ``source_count`` (rows formed from the source),
     ``rejected_count`` and ``target_count`` (rows read back from the target).
     """
+    nested = read_once(nested)
     staging.stage_tables(staging.staged_tables(nested, spec), staging_root)
     staged = staging.read_staged_files(spark, spec, staging_root)
     staged[spec.parent_table] = conform_to_target(staged[spec.parent_table], spec)

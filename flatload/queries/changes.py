@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flatload.operators import changes as ch
 from flatload.operators import normalize, reconcile
 from flatload.operators.reports import list_size
+from flatload.plans.load import snapshot
 from flatload.queries import read_table
 from flatload.queries.nested import read_source
 from flatload.session import run_folder
@@ -22,6 +23,12 @@ def latest_changes(feed: DataFrame, columns: list[str], count_name: str | None =
     return ch.latest_per_key(feed, KEY, "changed_at", "change_id", columns, count_name)
 
 
+def written_changes(feed: DataFrame, columns: list[str]) -> DataFrame:
+    """The latest change of each key, computed once: written to a new run folder and read back."""
+    spark = feed.sparkSession
+    return snapshot(spark, latest_changes(feed, columns), f"{run_folder(spark, 'latest-changes')}/changes")
+
+
 def latest_change_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest change of each order key, with the key's number of distinct changes."""
     feed = read_table(spark, base_dir, "order_changes")
@@ -48,7 +55,7 @@ FROM latest l JOIN counts c USING (stonumber, destinationpoint)
 
 def merged_orders(spark: SparkSession, base_dir: str, action: str | None = "action") -> DataFrame:
     target = read_table(spark, base_dir, "loaded_orders").select(*SPEC.target_columns)
-    latest = latest_changes(read_table(spark, base_dir, "order_changes"), list(SPEC.target_columns))
+    latest = written_changes(read_table(spark, base_dir, "order_changes"), list(SPEC.target_columns))
     return ch.merge_by_key(target, latest, KEY, action=action)
 
 
@@ -81,7 +88,7 @@ def apply_order_changes(spark: SparkSession, feed: DataFrame, parent: DataFrame,
     gives the same tables.
     """
     child = SPEC.child("STOLINEITEM_LIST")
-    latest = latest_changes(feed, [*SPEC.target_columns, child.list_column])
+    latest = written_changes(feed, [*SPEC.target_columns, child.list_column])
     new_parent = ch.merge_by_key(parent.select(*SPEC.target_columns), latest.select(*SPEC.target_columns),
                                  KEY, action=None, check=False)
     new_items = normalize.unnest_list(latest, SPEC, child, keep_empty=False)

@@ -178,8 +178,7 @@ def sink_parquet_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
     parent = read_source(spark, base_dir).select(*SPEC.target_columns)
     files.write_parquet(parent.withColumn("created_day", F.to_date("createddate")), path,
                         partition_by=["created_day"])
-    day = spark.read.parquet(path).where(F.col("created_day") == F.lit(PARTITION_READ_DAY))
-    return day.select(*SPEC.target_columns)
+    return files.read_folder(spark, path, SPEC.target_schema(), "created_day", PARTITION_READ_DAY)
 
 
 SINK_PARQUET_PARTITIONED_SQL = f"""

@@ -15,6 +15,7 @@ from flatload.functions.columns import recode_by_substring
 from flatload.queries import read_table
 from flatload.queries.devices import RECODE_BY_SUBSTRING_SQL, rules
 from flatload.session import run_folder
+from flatload.spec import TRANSFER_ORDER as SPEC
 from flatload.streaming import feeds
 
 KEY = ["stonumber", "destinationpoint"]
@@ -34,7 +35,7 @@ def stream_order_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest change per order key, kept by a stream that survives restarts and repeats."""
     folder = run_folder(spark, "order-change-stream")
     feeds.upsert_changes(table_stream(spark, base_dir, "order_changes"), KEY, "changed_at", "change_id",
-                         ["status"], f"{folder}/STOCKTRANSFERORDER", f"{folder}/checkpoint")
+                         [c for c in SPEC.target_columns if c not in KEY], f"{folder}/STOCKTRANSFERORDER", f"{folder}/checkpoint")
     return feeds.current_rows(spark, f"{folder}/STOCKTRANSFERORDER", KEY).select(
         *KEY, "change_id", "changed_at", "status")
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV settings that make a staging write and read an exact round trip:
 # NULL is written as \N so that '' stays distinct from NULL, quotes escape by
 # doubling, white space is never trimmed, timestamps keep microseconds, and
-# reads accept quoted line breaks. The only text that does not survive is a
-# value equal to the NULL marker itself.
+# reads accept quoted line breaks. Text that starts with a backslash gets
+# another one in front, so that no text looks like the NULL marker.
 STAGING_CSV = {
     "header": "true",
     "quote": '"',
@@ -63,6 +66,35 @@ def write_parquet(
     writer.parquet(path)
 
 
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame | None:
+    """The Parquet files under ``path``, or None when there are none. Any other fault is raised."""
+    reader = spark.read.options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def read_folder(spark: SparkSession, path: str, schema: T.StructType, column: str, value: object) -> DataFrame:
+    """The rows of one folder of a table written with ``partition_by=[column]``.
+
+    Only that folder is listed. Without such a folder there are no rows.
+    """
+    found = read_if_there(spark, f"{path}/{column}={value}", schema, basePath=path)
+    return spark.createDataFrame([], schema) if found is None else found.select(*schema.names)
+
+
+def _change_strings(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[
+        change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
+
+
 def write_staging_csv(
     df: DataFrame,
     path: str,
@@ -73,7 +105,8 @@ def write_staging_csv(
 ) -> None:
     """Write delimited staging files with a header line in every file."""
     (
-        df.write.mode(mode)
+        _change_strings(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+        .write.mode(mode)
         .options(**{k: v for k, v in STAGING_CSV.items() if k not in ("multiLine", "mode")})
         .option("sep", sep)
         .option("compression", compression)
@@ -84,4 +117,5 @@ def write_staging_csv(
 
 def read_staging_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|") -> DataFrame:
     """Read files written by ``write_staging_csv`` back into ``schema``."""
-    return spark.read.schema(schema).options(**STAGING_CSV).option("sep", sep).csv(path)
+    staged = spark.read.schema(schema).options(**STAGING_CSV).option("sep", sep).csv(path)
+    return _change_strings(staged, lambda c: F.regexp_replace(c, r"^\\", ""))

@@ -9,7 +9,6 @@ system; ``JdbcTarget`` keeps them in a relational database.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,11 +42,7 @@ class ParquetTarget:
         return reader.parquet(self.path(table))
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-        except AnalysisException:
-            return False
-        return True
+        return files.read_if_there(self.spark, self.path(table)) is not None
 
 
 class JdbcTarget:

@@ -14,12 +14,12 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatload.functions.columns import quarter_hour_floor
 from flatload.operators.scan import running_max_before
+from flatload.sinks.files import read_if_there
 
 log = logging.getLogger(__name__)
 
@@ -48,82 +48,71 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """All batch outputs under ``root`` with their ``batch_id``, or None before the first batch."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(root)
-    except AnalysisException:
-        return None
+def previous_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """What the batch before ``batch_id`` wrote under ``root``, or None for the first batch.
 
+    Only that batch's folder is read, however long the stream has run.
+    """
+    return spark.read.parquet(f"{root}/batch_id={batch_id - 1}") if batch_id else None
 
-# -- latest change per key ---------------------------------------------------
 
-def latest_change_stream(stream: DataFrame, key: Sequence[str], time_column: str, id_column: str,
-                         values: Sequence[str]) -> DataFrame:
-    """Streaming per-key maximum of ``(time, id, values...)``: the latest change seen so far.
+# -- latest change per key ---------------------------------------------------
 
-    The maximum is kept in Spark's state store, so a change arriving after a
-    newer one never replaces it and a repeated delivery changes nothing. Run
-    it in ``update`` mode: each batch emits the keys it touched.
-    """
-    latest = F.max(F.struct(F.col(time_column), F.col(id_column), *[F.col(v) for v in values]))
-    return stream.groupBy(*key).agg(latest.alias("latest"))
+#: Batches after which the update sets are folded into a snapshot.
+COMPACT_EVERY = 100
 
 
 def upsert_changes(stream: DataFrame, key: Sequence[str], time_column: str, id_column: str,
-                   values: Sequence[str], table_root: str, checkpoint: str, trigger: dict | None = None) -> None:
+                   values: Sequence[str], table_root: str, checkpoint: str, trigger: dict | None = None,
+                   compact_every: int = COMPACT_EVERY) -> None:
     """Keep ``table_root`` up to date with the latest change per key from ``stream``.
 
-    Each batch's touched keys, with their latest change, are written as one
-    update set of the table; ``current_rows`` resolves the update sets to one
-    row per key.
+    Each batch is reduced on its own to the latest change of the keys it touches
+    (greatest time, then greatest id) and written as one update set. ``current_rows``
+    resolves the update sets to one row per key, so a change that arrives after a newer
+    one never replaces it and a repeated delivery changes nothing. Every
+    ``compact_every`` batches the update sets are folded into a snapshot.
     """
-    updates = latest_change_stream(stream, key, time_column, id_column, values)
-    run_available(updates, lambda df, bid: write_batch(df, f"{table_root}/updates", bid), checkpoint,
-                  output_mode="update", trigger=trigger)
-
-
-def _latest_snapshot(spark: SparkSession, table_root: str) -> tuple[DataFrame | None, int]:
-    snapshots = read_batches(spark, f"{table_root}/snapshots")
-    if snapshots is None:
-        return None, -1
-    upto = snapshots.agg(F.max("upto").alias("u")).first()["u"]
-    return snapshots.where(F.col("upto") == upto).drop("upto"), upto
-
-
-def _resolved(spark: SparkSession, table_root: str, key: Sequence[str], upto: int | None = None) -> DataFrame:
-    # Newest snapshot plus the update sets written after it (up to ``upto``).
-    snapshot, since = _latest_snapshot(spark, table_root)
-    updates = spark.read.parquet(f"{table_root}/updates").where(F.col("batch_id") > since)
-    if upto is not None:
-        updates = updates.where(F.col("batch_id") <= upto)
-    rows = updates.drop("batch_id")
-    if snapshot is not None:
-        rows = snapshot.unionByName(rows)
+    latest = F.max(F.struct(F.col(time_column), F.col(id_column), *[F.col(v) for v in values])).alias("latest")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy(*key).agg(latest), f"{table_root}/updates", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_updates(batch.sparkSession, table_root, key, batch_id)
+
+    run_available(stream, handle, checkpoint, trigger=trigger)
+
+
+def _resolved(spark: SparkSession, table_root: str, key: Sequence[str], upto: int) -> DataFrame:
+    # The newest snapshot of an earlier batch, and the update sets from there to ``upto``.
+    snapshots, since = read_if_there(spark, f"{table_root}/snapshots"), -1
+    if snapshots is not None:
+        since = snapshots.where(F.col("upto") < upto).agg(F.coalesce(F.max("upto"), F.lit(-1))).first()[0]
+    rows = spark.read.parquet(*[f"{table_root}/updates/batch_id={i}" for i in range(since + 1, upto + 1)])
+    if since >= 0:
+        rows = rows.unionByName(spark.read.parquet(f"{table_root}/snapshots/upto={since}"))
     return rows.groupBy(*key).agg(F.max("latest").alias("latest"))
 
 
+def _last_batch(spark: SparkSession, table_root: str) -> int:
+    return spark.read.parquet(f"{table_root}/updates").agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+
+
 def current_rows(spark: SparkSession, table_root: str, key: Sequence[str]) -> DataFrame:
     """One row per key: its latest change, from the newest snapshot and the update sets after it."""
-    return _resolved(spark, table_root, key).select(*key, "latest.*")
+    return _resolved(spark, table_root, key, _last_batch(spark, table_root)).select(*key, "latest.*")
 
 
-def compact_updates(spark: SparkSession, table_root: str, key: Sequence[str]) -> int:
-    """Fold every update set written so far into a new snapshot; returns the last batch folded.
+def compact_updates(spark: SparkSession, table_root: str, key: Sequence[str], upto: int | None = None) -> int:
+    """Fold the update sets up to batch ``upto`` (default: all) into a new snapshot; returns that batch.
 
     Reads then take the newest snapshot and only the update sets after it,
     so their cost stays bounded by the number of keys plus recent changes,
     not by the length of the stream's history. Safe to run while the stream
     runs: update sets written later are simply not folded yet.
     """
-    upto = spark.read.parquet(f"{table_root}/updates").agg(F.max("batch_id").alias("b")).first()["b"]
-    if upto is None:
-        return -1
-    resolved = _resolved(spark, table_root, key, upto)
-    resolved.write.mode("overwrite").parquet(f"{table_root}/snapshots/upto={upto}")
+    upto = _last_batch(spark, table_root) if upto is None else upto
+    _resolved(spark, table_root, key, upto).write.mode("overwrite").parquet(f"{table_root}/snapshots/upto={upto}")
     return upto
 
 
@@ -161,11 +150,8 @@ def late_change_stream(stream: DataFrame, arrival: str, event: str, id_column: s
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        progress = read_batches(spark, f"{root}/progress")
-        prev = None
-        if progress is not None:
-            rows = progress.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
-            prev = rows[0] if rows else None
+        progress = previous_batch(spark, f"{root}/progress", batch_id)
+        prev = progress.first() if progress is not None else None
         if prev is None:
             carry = None
         else:
@@ -176,12 +162,7 @@ def late_change_stream(stream: DataFrame, arrival: str, event: str, id_column: s
         late = late_changes(batch, arrival, event, id_column, delay, carry)
         write_batch(late.select(*columns, "watermark"), f"{root}/late", batch_id)
 
-        stats = batch.agg(F.max(arrival).alias("r")).first()
-        if stats["r"] is None:
-            return
-        r = stats["r"]
-        if prev is not None and prev["last_arrival"] is not None and prev["last_arrival"] > r:
-            r = prev["last_arrival"]
+        r = _max(batch.agg(F.max(arrival)).first()[0], prev["last_arrival"] if prev is not None else None)
         r_lit = ts_literal(r, batch.schema[arrival].dataType)
         agg = batch.agg(
             F.max(F.when(F.col(arrival) < r_lit, F.col(event))).alias("before"),
@@ -234,47 +215,46 @@ def window_count_stream(stream: DataFrame, group: Column, posted: str, ingested:
                         root: str, checkpoint: str) -> None:
     """Count events per quarter hour of posting time and ``group``, accepting late events.
 
-    Each batch writes its partial counts to ``root/partials``. A window is
-    final once the stream, read in ingestion order, has passed its end plus
-    the allowed lateness; each batch writes the windows that became final in
-    it, with their total counts, to ``root/final``.
+    A window is final once the stream, read in ingestion order, has passed its end plus
+    the allowed lateness. Each batch adds its events to the windows that the batch
+    before left open, and writes them to ``root/counts``, the final ones marked. So a
+    batch reads only the open windows, not the stream's history. Should an event come
+    after its window was final, out of ingestion order, it makes a further row there.
     """
+    keys = ["window_start", "window_end", "api_group"]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counted = counted_events(batch, posted, ingested, lateness).withColumn("api_group", group)
-        partial = counted.groupBy("window_start", "window_end", "api_group").agg(
-            F.count(F.lit(1)).alias("event_count"))
-        write_batch(partial, f"{root}/partials", batch_id)
-        seen = read_batches(spark, f"{root}/progress")
-        before = None
-        if seen is not None:
-            row = seen.where(F.col("batch_id") < batch_id).agg(F.max("high_water").alias("h")).first()
-            before = row["h"] if row else None
-        now = _max(before, batch.agg(F.max(ingested).alias("h")).first()["h"])
-        if now is None:
-            return
+        counts = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("event_count"))
+        progress = previous_batch(spark, f"{root}/progress", batch_id)
+        before = progress.first()["high_water"] if progress is not None else None
+        earlier = previous_batch(spark, f"{root}/counts", batch_id)
+        if earlier is not None:
+            still_open = earlier.where("not is_final").drop("is_final")
+            counts = counts.unionByName(still_open).groupBy(*keys).agg(F.sum("event_count").alias("event_count"))
+
+        now = _max(before, batch.agg(F.max(ingested)).first()[0])
         ts_type = batch.schema[ingested].dataType
+        passed = ts_literal(now - lateness if now is not None else None, ts_type)
+        is_final = F.coalesce(F.col("window_end") < passed, F.lit(False))
+        write_batch(counts.withColumn("is_final", is_final), f"{root}/counts", batch_id)
         write_batch(spark.createDataFrame([(now,)], f"high_water {ts_type.simpleString()}"), f"{root}/progress", batch_id)
-        # Final now: window_end + lateness < now, and not already final before.
-        # Written as a plain range on window_end so Parquet statistics skip
-        # the partial files of older windows.
-        final = F.col("window_end") < ts_literal(now - lateness, ts_type)
-        if before is not None:
-            final = final & (F.col("window_end") >= ts_literal(before - lateness, ts_type))
-        totals = (
-            spark.read.parquet(f"{root}/partials").where(F.col("batch_id") <= batch_id)
-            .where(final)
-            .groupBy("window_start", "window_end", "api_group").agg(F.sum("event_count").alias("event_count"))
-        )
-        write_batch(totals, f"{root}/final", batch_id)
 
     run_available(stream, handle, checkpoint)
 
 
+def final_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of the windows that no event can change any more."""
+    return spark.read.parquet(f"{root}/counts").where("is_final").drop("is_final", "batch_id")
+
+
 def window_totals(spark: SparkSession, root: str) -> DataFrame:
     """Counts per window and group over every batch so far, final or not."""
+    counts = spark.read.parquet(f"{root}/counts")
+    last = counts.agg(F.max("batch_id")).first()[0]
     return (
-        spark.read.parquet(f"{root}/partials")
+        counts.where(F.col("is_final") | (F.col("batch_id") == F.lit(last)))
         .groupBy("window_start", "window_end", "api_group")
         .agg(F.sum("event_count").cast("long").alias("event_count"))
     )

@@ -86,8 +86,8 @@ def test_line_numbers_across_file_blocks(spark, scratch):
     assert sorted(rows) == sorted(expected)
 
 
-# Made-up staged values: delimiters, quotes, line breaks, padding, accents.
-VALUE = st.one_of(st.none(), st.text(alphabet=list('ab|"\n ,:é\t'), max_size=12)).filter(lambda v: v != "\\N")
+# Made-up staged values: delimiters, quotes, line breaks, padding, accents, backslashes and the NULL marker.
+VALUE = st.one_of(st.none(), st.sampled_from(["\\N", "\\\\N", "\\"]), st.text(alphabet=list('ab|"\n ,:é\t\\N'), max_size=12))
 STAMP = st.one_of(st.none(), st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2090, 1, 1)))
 
 

@@ -92,6 +92,22 @@ def test_compacted_updates_read_the_same(spark, sf001, scratch):
     assert_same_rows(again, q.STREAM_ORDER_CHANGES_SQL, sf001)
 
 
+def test_scheduled_compaction_reads_the_same(spark, sf001, scratch):
+    landing = os.path.join(scratch, "feed")
+    os.makedirs(landing)
+    split_by_arrival(sf001, "order_changes", "received_at, change_id", 5, landing)
+    schema = q.read_table(spark, sf001, "order_changes").schema
+    table = os.path.join(scratch, "table")
+    feeds.upsert_changes(staged_stream(spark, landing, schema), q.KEY, "changed_at", "change_id", ["status"], table,
+                         os.path.join(scratch, "ckpt"), compact_every=2)
+    assert sorted(os.listdir(f"{table}/snapshots")) == ["upto=1", "upto=3"]
+    # Update sets that a snapshot holds are not read again.
+    for old in range(4):
+        shutil.rmtree(f"{table}/updates/batch_id={old}")
+    got = feeds.current_rows(spark, table, q.KEY).select(*q.KEY, "change_id", "changed_at", "status")
+    assert_same_rows(got, q.STREAM_ORDER_CHANGES_SQL, sf001)
+
+
 def test_late_changes_across_batches(spark, odd, scratch):
     landing = os.path.join(scratch, "feed")
     os.makedirs(landing)
@@ -104,6 +120,14 @@ def test_late_changes_across_batches(spark, odd, scratch):
     assert_same_rows(got, q.STREAM_LATE_CHANGES_SQL, odd)
 
 
+def test_a_batch_reads_only_the_one_before(spark, scratch):
+    for batch in range(3):
+        feeds.write_batch(spark.range(batch + 1), scratch, batch)
+    read = feeds.previous_batch(spark, scratch, 2)
+    assert read.count() == 2 and all("batch_id=1" in f for f in read.inputFiles())
+    assert feeds.previous_batch(spark, scratch, 0) is None
+
+
 def test_device_cycles_across_batches(spark, sf001, scratch):
     landing = os.path.join(scratch, "feed")
     os.makedirs(landing)
@@ -114,7 +138,8 @@ def test_device_cycles_across_batches(spark, sf001, scratch):
     feeds.window_count_stream(staged_stream(spark, landing, schema), group, "postingdate", "ingested_at",
                               q.LATE_AFTER, root, os.path.join(scratch, "ckpt"))
     assert_same_rows(feeds.window_totals(spark, root), q.STREAM_DEVICE_HISTORY_CYCLES_SQL, sf001)
-    final = spark.read.parquet(f"{root}/final").drop("batch_id")
+    final = feeds.final_windows(spark, root)
+    assert final.count() > 0
     # A window is emitted as final at most once, with its total count.
     emitted = spark_rows(final.groupBy("window_start", "api_group").count().where("count > 1"))
     assert emitted == []
