@@ -114,6 +114,6 @@ def test_incremental_mark_advances(spark, sf001, scratch):
     assert load.saved_mark(spark, ParquetTarget(spark, scratch), start) == latest
 
 
-def test_partitioned_read_prunes_folders(spark, sf001):
-    plan = q.sink_parquet_partitioned(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(created_day" in plan
+def test_partitioned_read_lists_one_folder(spark, sf001):
+    listed = q.sink_parquet_partitioned(spark, sf001).inputFiles()
+    assert listed and all(f"/created_day={q.PARTITION_READ_DAY}/" in path for path in listed)
