@@ -239,6 +239,29 @@ FROM ({EXTRACT_SERIALIZED_MATERIAL_SQL}) WHERE eventtype IS NULL OR eventtype NO
 """
 
 
+def extract_dual_imei_info(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dual-IMEI devices, one row per primary IMEI: its latest record posted in the range, loaded.
+
+    Padding around the primary IMEI is removed first, so its records come together.
+    """
+    records = normalize.filter_date_range(read_table(spark, base_dir, "dual_imei_info"), "postingdate",
+                                          DEFAULT_RANGE_START, DEFAULT_RANGE_END)
+    out = devices.latest_state(
+        records.withColumn("primary_imei", F.trim("primary_imei")), ["primary_imei"], "postingdate", "record_id",
+        ["record_id", "secondary_imei", "serialnumber", "materialcode", "postingdate"],
+    )
+    return write_and_read(spark, out, f"{run_folder(spark, 'dual-imei')}/dualimeiinfo")
+
+
+EXTRACT_DUAL_IMEI_INFO_SQL = """
+SELECT trim(primary_imei) AS primary_imei, record_id, secondary_imei, serialnumber, materialcode, postingdate FROM (
+  SELECT *, row_number() OVER (PARTITION BY trim(primary_imei) ORDER BY postingdate DESC, record_id DESC) AS rn
+  FROM dual_imei_info
+  WHERE postingdate >= TIMESTAMP '2019-01-01' AND postingdate < TIMESTAMP '2025-05-14'
+) WHERE rn = 1
+"""
+
+
 def ingest_device_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load device history into the target: double postings collapsed, API names recoded.
 
