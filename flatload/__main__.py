@@ -7,11 +7,13 @@
     python -m flatload restart --source SNAPSHOT --target FOLDER --run NAME
     python -m flatload incremental --source SNAPSHOT --target FOLDER --since TIME
     python -m flatload reconcile   --source SNAPSHOT --target FOLDER
+    python -m flatload repair      --source SNAPSHOT --loaded FOLDER --target FOLDER
 
 ``--source`` is a Parquet snapshot of the nested order table; ``--staged``
 holds one folder of delimited files per target table; targets are Parquet
-folders, one per table. Each job prints its report; ``reconcile`` exits with 1 when
-a table's row count differs from its source. Session settings come
+folders, one per table. Each job prints its report; ``reconcile`` compares every row,
+writes the differing keys to ``_differences`` in the target and exits with 1 if there are any;
+``repair`` writes the loaded tables to a new folder with those orders as the source has them. Session settings come
 from ``spark-submit`` (or the defaults of a local run).
 """
 
@@ -24,7 +26,7 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from flatload.plans import ingest, load, migrate
+from flatload.plans import ingest, load, migrate, upkeep
 from flatload.sinks.targets import ParquetTarget
 from flatload.sources.nested import read_nested
 from flatload.spec import TRANSFER_ORDER
@@ -56,9 +58,13 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     newer.add_argument("--source", required=True)
     newer.add_argument("--target", required=True)
     newer.add_argument("--since", required=True, type=dt.datetime.fromisoformat, help="mark of the first run")
-    compared = jobs.add_parser("reconcile", help="compare row counts of source and target")
+    compared = jobs.add_parser("reconcile", help="compare source and target row by row; fail on any difference")
     compared.add_argument("--source", required=True)
     compared.add_argument("--target", required=True)
+    mended = jobs.add_parser("repair", help="rewrite the orders that differ from the source")
+    mended.add_argument("--source", required=True)
+    mended.add_argument("--loaded", required=True)
+    mended.add_argument("--target", required=True)
     return parser.parse_args(argv)
 
 
@@ -81,9 +87,14 @@ def main(argv: list[str] | None = None) -> int:
                                         "lastupdateddate", args.since)
         report = rows.agg(F.count("*").alias("orders"), F.max("lastupdateddate").alias("latest_update"))
     elif args.job == "reconcile":
-        report = load.reconcile_target(read_nested(spark, args.source), TRANSFER_ORDER, target)
+        loaded = {name: target.read(name) for name in TRANSFER_ORDER.table_names()}
+        report = upkeep.reconcile_rows(read_nested(spark, args.source), loaded, TRANSFER_ORDER, target)
         report.show(truncate=False)
         return 0 if report.where("not matched").isEmpty() else 1
+    elif args.job == "repair":
+        loaded = {name: ParquetTarget(spark, args.loaded).read(name) for name in TRANSFER_ORDER.table_names()}
+        orders = upkeep.repair(read_nested(spark, args.source), loaded, TRANSFER_ORDER, target)
+        report = orders.groupBy("action").count().orderBy("action")
     else:
         report = load.reload_with_report(spark, read_nested(spark, args.source), TRANSFER_ORDER, target)
     report.show(truncate=False)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flatload.__main__ import main
 from flatload.operators.changes import latest_per_key
 from flatload.operators.normalize import form_tables
-from flatload.operators.reports import formed_table_counts
+from flatload.operators.reports import formed_table_counts, table_counts
 from flatload.plans import load, staging
 from flatload.queries import read_table
 from flatload.sinks import files
@@ -42,7 +42,7 @@ def test_tables_agree_when_the_source_changes_during_the_load(spark, sf0001, scr
     target = ChangingSource(spark, os.path.join(scratch, "target"), source)
     job(spark.read.parquet(source), SPEC, target)
     assert target.changed
-    assert spark_rows(load.reconcile_target(nested, SPEC, target)) == [(t, n, n, True) for t, n in expected]
+    assert spark_rows(table_counts({t: target.read(t) for t, _ in expected})) == expected
 
 
 def test_staged_tables_are_ingested_unchanged(spark, sf0001, scratch):
@@ -63,6 +63,9 @@ def test_restart_incremental_and_reconcile_from_the_command_line(spark, sf0001,
     few = os.path.join(scratch, "few")
     files.write_parquet(spark.read.parquet(source).limit(10), few)
     assert main(["reconcile", "--source", few, "--target", target]) == 1
+    repaired = os.path.join(scratch, "repaired")
+    assert main(["repair", "--source", few, "--loaded", target, "--target", repaired]) == 0
+    assert main(["reconcile", "--source", few, "--target", repaired]) == 0
     newer = os.path.join(scratch, "newer")
     for _ in range(2):
         assert main(["incremental", "--source", source, "--target", newer, "--since", "2025-01-01"]) == 0
