@@ -28,7 +28,10 @@ from pyspark.sql import functions as F
 
 from flatload.llm.tables import read_table, written
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
+
+#: Bytes of ids that a task hands over at a time.
+_BYTES_PER_STEP = 8_000_000
 
 #: Words whose ids a task remembers; the memory starts anew when it is full.
 REMEMBERED_WORDS = 800_000
@@ -110,21 +113,27 @@ def tokenized_pieces(documents: DataFrame, definition: str, capacity: int = 2048
 
     ``definition`` is the content of a tokenizer's JSON file; it is sent to the
     workers, which need no such file. Only documents longer than ``capacity`` are
-    cut. Null texts are empty and give a piece with the end id alone.
+    cut. Null texts are empty and give a piece with the end id alone. ``ids`` holds
+    a piece's ids as unsigned little-endian 32-bit numbers.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
     end = np.array([end_id], "<u4").tobytes()
+    columns = ["doc_id", "piece", "start", "length", "ids"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(shared.value)
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for doc_id, ids in zip(batch["doc_id"], tokenizer.ids([t or "" for t in batch["text"]])):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
+                size += len(ids)
+                if size > _BYTES_PER_STEP:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=columns)
         tokenizer.known = {}  # the worker lives on and needs its memory for other work
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, PIECES)
@@ -255,15 +264,24 @@ def pack(pieces: DataFrame, capacity: int = 2048, island_size: int = 4000, full:
 
 
 def packed_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
-    """Tokenize ``documents`` (``doc_id``, ``text``) and pack them; see ``pack``."""
+    """Tokenize ``documents`` (``doc_id``, ``text``) and pack them; see ``tokenized_pieces`` and ``pack``.
+
+    The ``ids`` of a sequence's pieces, in order of ``offset``, are the sequence.
+    """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    return pack(written(tokenized_pieces(documents, definition, capacity), "pieces"), capacity)
+    # Documents may repeat, so pieces are told apart by a number of their own.
+    numbered = tokenized_pieces(documents, definition, capacity).withColumn("number", F.monotonically_increasing_id())
+    pieces = written(numbered, "pieces")
+    # Lengths are enough to pack by; the ids move once, to their places.
+    places = pack(pieces.drop("ids"), capacity)
+    return places.join(pieces.select("number", "ids"), "number").select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Where every piece of every document lies in the training sequences.
+    """Where every piece of every document lies in the training sequences, with a checksum of its ids.
 
     The tokenizer file defaults to ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``.
     """
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed_documents(read_table(spark, base_dir, "documents", "doc_id", "text"), file)
+    packed = packed_documents(read_table(spark, base_dir, "documents", "doc_id", "text"), file)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -80,6 +80,18 @@ def test_packing_is_gapless_and_tight(spark):
     assert packing.pack(pieces.limit(0)).count() == 0
 
 
+def test_packed_ids_are_those_of_the_texts(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i, prose(i, 5 + 40 * i)) for i in range(12)] + [(3, prose(3, 125)), (3, "another text"), (12, None)]
+    out = packing.packed_documents(documents(spark, rows), file, 256).toPandas()
+    with open(file, encoding="utf-8") as definition:
+        tokenizer = packing.WordTokenizer(definition.read())
+    end = bytes(4)
+    expected = sorted((i, at // 1024, ids[at : at + 1024]) for (i, _), own in zip(rows, tokenizer.ids([t or "" for _, t in rows])) for ids in [own + end] for at in range(0, len(ids), 1024))
+    assert sorted(zip(out.doc_id, out.piece, map(bytes, out.ids))) == expected
+    assert (out.ids.map(len) == 4 * out.length).all() and (out.groupby("sequence_id").length.sum() <= 256).all()
+
+
 def test_words_are_encoded_like_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = packing.WordTokenizer(file.read())
