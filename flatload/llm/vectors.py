@@ -31,7 +31,7 @@ REACH = 0.12
 
 SUBSPACES, CODES = 8, 256
 
-#: Vectors of one list that are compared in one task; larger lists are split.
+#: Members of a list, and visitors to it, that are compared in one group, on average; more are split.
 BLOCK = 4_000
 
 
@@ -189,6 +189,27 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFr
     return found.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
 
 
+def _dealt(homes: DataFrame) -> DataFrame:
+    """Every list's members and guests in groups of bounded size; each member meets each guest once.
+
+    ``homes`` has ``id``, ``copies``, ``vector``, ``home`` and ``visited``. Members are
+    dealt into blocks and guests into parts, each by their own number, as a small list
+    between near vectors can have very many guests.
+    """
+    asked = homes.select("id", "copies", "vector", "home", F.explode("visited").alias("list"))
+    # One row for each list at most, so its size is bounded by the index. Members visit their own list.
+    share = lambda count: F.greatest(F.lit(1), F.ceil(count / BLOCK)).cast("long")
+    sizes = asked.groupBy("list").agg(share(F.count_if(F.col("home") == F.col("list"))).alias("blocks"), share(F.count("*")).alias("parts"))
+    columns = ["list", "block", "part", "id", "copies", "vector", "filed"]
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    one = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
+    members = homes.join(F.broadcast(sizes), F.col("home") == F.col("list"))
+    members = members.select("*", one("blocks").alias("block"), every("parts").alias("part"), F.lit(True).alias("filed")).select(*columns)
+    guests = asked.join(F.broadcast(sizes), "list")
+    guests = guests.select("*", every("blocks").alias("block"), one("parts").alias("part"), F.lit(False).alias("filed")).select(*columns)
+    return members.unionByName(guests)
+
+
 def _linked(kinds: DataFrame, index: Index, least: float) -> DataFrame:
     """Links of every vector and the root of its group, as found list by list."""
     shared = kinds.sparkSession.sparkContext.broadcast(index)
@@ -201,19 +222,11 @@ def _linked(kinds: DataFrame, index: Index, least: float) -> DataFrame:
                 yield part.assign(home=home, visited=[np.flatnonzero(v) for v in visited])
 
     homes = written(kinds.mapInPandas(filed, "vector binary, id long, copies long, home long, visited array<long>"), "filed-vectors")
-    # One row for each list at most, so its size is bounded by the index.
-    blocks = homes.groupBy(F.col("home").alias("list")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    columns = ["list", "block", "part", "id", "copies", "vector", "filed"]
-    parts = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
-    members = homes.join(F.broadcast(blocks), F.col("home") == F.col("list")).select("*", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
-    members = members.select("*", parts(F.col("blocks")).alias("part"), F.lit(True).alias("filed")).select(*columns)
-    guests = homes.select("id", "copies", "vector", F.explode("visited").alias("list")).join(F.broadcast(blocks), "list")
-    guests = guests.select("*", parts(F.col("blocks")).alias("block"), F.pmod(F.xxhash64("id"), "blocks").alias("part"), F.lit(False).alias("filed")).select(*columns)
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return _compare(shared.value, least)(key, rows)
 
-    return members.unionByName(guests).groupBy("list", "block", "part").applyInPandas(run, "id long, links long, root long")
+    return _dealt(homes).groupBy("list", "block", "part").applyInPandas(run, "id long, links long, root long")
 
 
 def vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -132,6 +132,16 @@ def test_vector_links_match_brute_force(spark):
     assert out.component_id[200:210].eq(0).all()
 
 
+def test_guests_of_a_small_list_are_split(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 50)
+    rows = [(i, 1, b"", i % 20, list(range(20))) for i in range(1000)]
+    homes = spark.createDataFrame(rows, "id long, copies long, vector binary, home long, visited array<long>")
+    out = vectors._dealt(homes).toPandas()
+    assert out.groupby(["list", "block", "part"]).size().max() <= 200
+    met = out[out.filed].merge(out[~out.filed], on=["list", "block", "part"])
+    assert len(met) == 1000 * 1000 and not met.duplicated(["id_x", "id_y"]).any()
+
+
 def test_prefix_hashes_and_edited_texts(spark):
     a, b = fingerprints.PrefixHashes("xxabcdefé"), fingerprints.PrefixHashes("abcdefz")
     assert a.common_extension(2, b, 0) == 6 and a.equal(3, b, 1, 5) and not a.equal(0, b, 0, 1)
