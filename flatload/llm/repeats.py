@@ -214,7 +214,8 @@ def _passages(documents: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
                     rows.append((p["name"], p["kind"], doc_id, key, p["start"], p["windows"], p["copies"], p["texts"], passage))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
 
-    unique = documents.join(wanted, ["doc_id", "text_key"])
+    # Rows may repeat both id and text; a kind's text is needed once.
+    unique = documents.join(wanted, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
     return unique.select("doc_id", "text_key", "text", "parts").mapInPandas(run, schema)
 
 

@@ -168,6 +168,22 @@ def test_repeats_match_brute_force(spark, monkeypatch, texts_per_name):
         assert bytes(out.kept[i]) == bytes(c for q, c in enumerate(d) if q not in gone)
 
 
+@pytest.mark.parametrize("texts_per_name", [2000, 1])
+def test_repeated_rows_keep_first_passages(spark, monkeypatch, texts_per_name):
+    monkeypatch.setattr(repeats, "TEXTS_PER_NAME", texts_per_name)
+    shared = prose(0, 200)
+    texts = [prose(i + 1, 90) + shared[: 200 + 150 * i] + prose(-i - 1, 90) for i in range(4)]
+    out = repeats.remove_repeats(documents(spark, [*enumerate(texts)] * 2), 400, keep_first=True).toPandas()
+    seen, kept = set(), {}
+    for i, d in enumerate(t.encode() for t in texts):
+        gone = set()
+        for p in range(len(d) - 399):
+            gone.update(range(p, p + 400) if d[p : p + 400] in seen else ())
+            seen.add(d[p : p + 400])
+        kept[i] = bytes(c for q, c in enumerate(d) if q not in gone)
+    assert len(out) == 8 and all(bytes(k) == kept[i] for i, k in zip(out.doc_id, out.kept))
+
+
 def test_context_tree_gives_probabilities(spark):
     learned = scoring.strings([b"abracadabra abracadabra\n"])
     context = int(learned[8]) & ~255
