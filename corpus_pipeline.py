@@ -15,8 +15,8 @@ from flatload.llm.tables import read_table, written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told."""
-    return language.keep_identified(docs)
+    """Drop documents in which no language can be told, by what the labelled documents teach."""
+    return language.keep_identified(docs, read_table(spark, base_dir, "documents", "doc_id", "text", "lang"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

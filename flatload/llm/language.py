@@ -200,10 +200,19 @@ def identified_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return identify(documents, model).select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(documents: DataFrame) -> DataFrame:
+def keep_identified(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """The documents whose language can be told; those without any letters go.
 
-    The model is learned from the documents' own ``lang`` labels.
+    The model is learned from ``labelled``; see ``fit``. If no language can be learned
+    there, every document with a letter stays.
     """
-    found = identify(documents, fit(documents)).where(F.col("lang_pred") != UNKNOWN).select(F.col("doc_id").alias("known_id")).distinct()
-    return documents.join(found, F.col("doc_id") == F.col("known_id"), "left_semi")
+    model = fit(labelled)
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("string")
+    def language(text: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.predict(text.tolist())[0], dtype=object)
+
+    return documents.where(language("text") != UNKNOWN)

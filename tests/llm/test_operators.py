@@ -109,6 +109,14 @@ def test_language_on_held_out_texts():
     assert names[-2:] == ["und", "und"] and names[:-2] == ["xy"[c] for c in classes[140:]] and (scores <= 1).all()
 
 
+@pytest.mark.parametrize("lang", [None, "en"])
+def test_unlabelled_documents_with_letters_stay(spark, lang):
+    docs = documents(spark, [(i, prose(i, 20)) for i in range(20)] + [(20, "12 !"), (21, None), (22, "é")])
+    labelled = docs.withColumn("lang", F.lit(lang).cast("string"))
+    kept = language.keep_identified(docs, labelled)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [*range(20), 22]
+
+
 def test_toxicity_on_held_out_texts():
     # Invented insults stand for toxic wording.
     insults = ["blockheadish", "nincompoopery", "scoundrelly"]
