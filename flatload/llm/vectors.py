@@ -3,12 +3,13 @@
 Vectors are scaled to length 1 and filed under the nearest of a set of coarse
 centroids. What the centroid leaves over is cut into subspaces, and each part is
 coded by the nearest of 256 learned values. To search, a vector visits all lists
-whose border lies within ``REACH`` of it, adds up table entries for the codes there
+whose border lies within reach of it, adds up table entries for the codes there
 and keeps those whose distance could still be small enough, given how far each code
 is from its vector. The exact cosine in double precision then decides.
 
-Codes never lose a pair, as their own error is known. Only a list that is not visited
-can; a pair is lost only if neither vector visits the other's list.
+No pair is lost. Codes lose none, as their own error is known. Two vectors in different
+lists have the border between them, so one of the two is no farther from it than half
+their distance; that half, at the greatest distance of a link, is the reach.
 """
 
 from __future__ import annotations
@@ -26,9 +27,6 @@ from flatload.llm.tables import read_table, written
 #: Vectors that centroids and codes are learned from, at most.
 TRAINING_VECTORS = 20_000
 
-#: Distance from the border of a list within which a vector visits it.
-REACH = 0.12
-
 SUBSPACES, CODES = 8, 256
 
 #: Members of a list, and visitors to it, that are compared in one group, on average; more are split.
@@ -52,9 +50,14 @@ def _centres(x: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
 
 
 class Index:
-    """Coarse centroids and subspace codes; its size is bounded by their number."""
+    """Coarse centroids and subspace codes; its size is bounded by their number.
+
+    ``least`` is the smallest cosine of a link.
+    """
 
-    def __init__(self, sample: np.ndarray, lists: int):
+    def __init__(self, sample: np.ndarray, lists: int, least: float):
+        # Distance from the border of a list within which a vector visits it, and a margin for rounding.
+        self.reach = np.sqrt(2 - 2 * least) / 2 + 1e-6
         self.coarse = _centres(sample, lists)
         rest = sample - self.coarse[_nearest(sample, self.coarse)]
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
@@ -66,7 +69,7 @@ class Index:
         """Every vector's own list, and which lists it visits."""
         near = 2 * x @ self.coarse.T - (self.coarse**2).sum(axis=1)
         home = near.argmax(axis=1)
-        visited = near.max(axis=1)[:, None] - near <= 2 * REACH * self.apart[home]
+        visited = near.max(axis=1)[:, None] - near <= 2 * self.reach * self.apart[home]
         visited[np.arange(len(x)), home] = True
         return home, visited
 
@@ -174,7 +177,7 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFr
         sample = kinds.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(min(1, part) * 1_000_000)).orderBy("id").toPandas()
         sample = kinds.limit(1).toPandas() if sample.empty else sample
         data = np.frombuffer(b"".join(sample["vector"]), float).reshape(len(sample), -1)
-        index = Index(data, max(1, min(4096, round(count**0.5), len(data))))
+        index = Index(data, max(1, min(4096, round(count**0.5), len(data))), least)
         compared = _linked(kinds, index, least)
     else:
         compared = kinds.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root"))

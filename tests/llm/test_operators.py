@@ -136,10 +136,19 @@ def test_vector_links_match_brute_force(spark):
     out = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas().sort_values("vec_id")
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
-    assert np.abs(out.n_links[:300] - links).sum() <= 0.02 * links.sum() and (out.n_links[300:] == 0).all()
+    assert (out.n_links[:300] == links).all() and (out.n_links[300:] == 0).all()
     assert out.component_id[200:210].eq(0).all()
 
 
+@pytest.mark.parametrize("least", [0.95, 0.7])
+def test_one_of_two_linked_vectors_visits_the_other(least):
+    x = np.random.default_rng(0).normal(size=(2000, 4))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    home, visited = vectors.Index(x, 45, least).visits(x)
+    a, b = np.nonzero(x @ x.T >= least)
+    assert (visited[a, home[b]] | visited[b, home[a]]).all()
+
+
 def test_guests_of_a_small_list_are_split(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 50)
     rows = [(i, 1, b"", i % 20, list(range(20))) for i in range(1000)]
