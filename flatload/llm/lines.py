@@ -153,7 +153,9 @@ def drop_repeated_lines(documents: DataFrame, least_documents: int = 10, shortes
                 rows.append((len(lines), len(lines) - len(kept), b"\n".join(kept).decode("utf-8", "surrogatepass")))
             yield pd.DataFrame(rows, columns=["n_lines", "n_dropped", "kept"]).assign(doc_id=batch["doc_id"])
 
-    together = read.join(dropped, F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", "dropped", "kept_once")
+    # The lists repeat the same few hashes, so their files are far smaller than their rows in
+    # memory. The hint keeps Spark from broadcasting them on the files' word.
+    together = read.join(dropped.hint("merge"), F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", "dropped", "kept_once")
     result = together.mapInPandas(run, "doc_id string, n_lines long, n_dropped long, kept string")
     return result.withColumn("doc_id", F.nullif("doc_id", F.lit("")).cast("long"))
 
