@@ -7,14 +7,17 @@
     python -m flatload restart --source SNAPSHOT --target FOLDER --run NAME
     python -m flatload incremental --source SNAPSHOT --target FOLDER --since TIME
     python -m flatload reconcile   --source SNAPSHOT --target FOLDER
-    python -m flatload repair      --source SNAPSHOT --loaded FOLDER --target FOLDER
+    python -m flatload repair      --source SNAPSHOT --target FOLDER [--loaded FOLDER]
+    python -m flatload rollback    --target FOLDER --version NUMBER
 
 ``--source`` is a Parquet snapshot of the nested order table; ``--staged``
 holds one folder of delimited files per target table; targets are Parquet
 folders, one per table. Each job prints its report; ``reconcile`` compares every row,
 writes the differing keys to ``_differences`` in the target and exits with 1 if there are any;
-``repair`` writes the loaded tables to a new folder with those orders as the source has them. Session settings come
-from ``spark-submit`` (or the defaults of a local run).
+``repair`` keeps the tables in versions: the first run takes them over from ``--loaded``, and
+every run publishes a version in which differing orders are as the source has them, writing
+only their folders; ``rollback`` makes an earlier version current again. Session settings come from
+``spark-submit`` (or the defaults of a local run).
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from flatload.plans import ingest, load, migrate, upkeep
+from flatload.sinks.keyed import KeyedTables
 from flatload.sinks.targets import ParquetTarget
 from flatload.sources.nested import read_nested
 from flatload.spec import TRANSFER_ORDER
@@ -63,8 +67,11 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     compared.add_argument("--target", required=True)
     mended = jobs.add_parser("repair", help="rewrite the orders that differ from the source")
     mended.add_argument("--source", required=True)
-    mended.add_argument("--loaded", required=True)
+    mended.add_argument("--loaded", help="tables to start from, for the first run")
     mended.add_argument("--target", required=True)
+    earlier = jobs.add_parser("rollback", help="make an earlier version of repaired tables current")
+    earlier.add_argument("--target", required=True)
+    earlier.add_argument("--version", required=True, type=int)
     return parser.parse_args(argv)
 
 
@@ -90,11 +97,17 @@ def main(argv: list[str] | None = None) -> int:
         loaded = {name: target.read(name) for name in TRANSFER_ORDER.table_names()}
         report = upkeep.reconcile_rows(read_nested(spark, args.source), loaded, TRANSFER_ORDER, target)
         report.show(truncate=False)
-        return 0 if report.where("not matched").isEmpty() else 1
+        upkeep.assert_all_matched(report)
+        return 0
     elif args.job == "repair":
-        loaded = {name: ParquetTarget(spark, args.loaded).read(name) for name in TRANSFER_ORDER.table_names()}
-        orders = upkeep.repair(read_nested(spark, args.source), loaded, TRANSFER_ORDER, target)
-        report = orders.groupBy("action").count().orderBy("action")
+        store = KeyedTables(spark, args.target, TRANSFER_ORDER.key)
+        if args.loaded and store.current() is None:
+            store.publish({name: ParquetTarget(spark, args.loaded).read(name) for name in TRANSFER_ORDER.table_names()})
+        report = upkeep.repair(read_nested(spark, args.source), store, TRANSFER_ORDER).groupBy("action").count().orderBy("action")
+    elif args.job == "rollback":
+        store = KeyedTables(spark, args.target, TRANSFER_ORDER.key)
+        store.switch_to(args.version)
+        report = upkeep.version_report(store, [args.version])
     else:
         report = load.reload_with_report(spark, read_nested(spark, args.source), TRANSFER_ORDER, target)
     report.show(truncate=False)

@@ -1,10 +1,9 @@
-"""Change feeds: reduce to the latest change per key, and upsert into a target.
+"""Change feeds: reduce to the latest change per key.
 
 A change feed may repeat a delivery, deliver changes out of order and hold
 several changes per key. ``latest_per_key`` reduces it with one grouped
 aggregation, or two if it also counts changes. They pre-combine map-side, so
 a key that changes very often is not gathered into one task.
-``merge_by_key`` is a full outer join on a key that is unique on both sides.
 """
 
 from __future__ import annotations
@@ -53,41 +52,3 @@ def assert_unique_keys(df: DataFrame, key: Sequence[str], what: str = "change ta
     )
     if bad:
         raise ValueError(f"{what} has a NULL or repeated key: {bad[0].asDict()}")
-
-
-def merge_by_key(target: DataFrame, changes: DataFrame, key: Sequence[str],
-                 action: str | None = "action", check: bool = True) -> DataFrame:
-    """Upsert ``changes`` into ``target``: a matching key takes the whole changed row.
-
-    Keys only in ``changes`` are inserted; keys only in ``target`` stay. With
-    ``action`` each row says 'updated', 'inserted' or 'unchanged'. Columns
-    follow ``target``. Keys of ``changes`` must be unique and non-NULL.
-    """
-    key = list(key)
-    if check:
-        assert_unique_keys(changes, key)
-    cols = [c for c in target.columns if c not in key]
-    t = target.select(*key, F.struct(*cols).alias("_t"), F.lit(True).alias("_in_t"))
-    c = changes.select(*key, F.struct(*cols).alias("_c"), F.lit(True).alias("_in_c"))
-    joined = t.join(c, key, "full_outer")
-    row = F.when(F.col("_in_c"), F.col("_c")).otherwise(F.col("_t"))
-    out = [*key, *[row.getField(n).alias(n) for n in cols]]
-    if action:
-        out.append(
-            F.when(F.col("_in_c") & F.col("_in_t"), "updated")
-            .when(F.col("_in_c"), "inserted")
-            .otherwise("unchanged")
-            .alias(action)
-        )
-    return joined.select(*out)
-
-
-def replace_children(children: DataFrame, replacements: DataFrame, changed_keys: DataFrame,
-                     key: Sequence[str]) -> DataFrame:
-    """Child rows with every changed key's rows replaced by ``replacements``.
-
-    Rows of other keys stay. When a list shrinks, its stale positions go
-    too, because children are replaced per parent key, not per child key.
-    """
-    kept = children.join(changed_keys.select(*key), list(key), "left_anti")
-    return kept.unionByName(replacements.select(*children.columns))

@@ -1,7 +1,8 @@
 """Reconciling what was loaded with its source.
 
 Row comparisons are full outer joins on a key that is unique on each side,
-with NULL-safe equality per column. Multiset comparisons of whole tables tag
+with NULL-safe equality per column. ``compare_buckets`` tells beforehand which
+parts of two tables can differ at all, so that only these are joined. Multiset comparisons of whole tables tag
 each side, combine them and group by the whole row, so repeated rows are
 accounted for without any join or pairing inside a group.
 """
@@ -45,6 +46,37 @@ def compare_rows(source: DataFrame, target: DataFrame, key: Sequence[str], colum
     return out if with_columns else out.drop("changed_columns")
 
 
+#: Parts that tables are compared in. One row for each is all that a comparison keeps.
+BUCKETS = 1 << 14
+
+
+def compare_buckets(source: DataFrame, target: DataFrame, key: Sequence[str], by: Sequence[str] = (),
+                    buckets: int = BUCKETS) -> DataFrame:
+    """``bucket``, ``source_count``, ``target_count`` and ``same`` for each part of two tables.
+
+    A row's bucket follows from its ``key``. A bucket is the ``same`` when both sides hold the
+    same rows in any order, NULL equalling NULL, which sums of row hashes show. Every task
+    sums its own rows first, so no rows are shuffled. ``by`` keeps several tables apart.
+    """
+    columns = [c for c in source.columns if c not in by]
+    # The hash skips NULLs, so each value comes with a mark that tells whether it is one.
+    marked = F.xxhash64(*[part for c in columns for part in (F.col(c), F.col(c).isNull())])
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int").alias("bucket")
+    side = lambda rows, sign: rows.select(*by, bucket, marked.alias("hash"), F.lit(sign).alias("sign"))
+    low, high = F.col("hash").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftright("hash", 32)
+    sums = side(source, 1).unionByName(side(target, -1)).groupBy(*by, "bucket").agg(
+        F.count_if(F.col("sign") == 1).alias("source_count"), F.count_if(F.col("sign") == -1).alias("target_count"),
+        F.sum(low * F.col("sign")).alias("low"), F.sum(high * F.col("sign")).alias("high"))
+    same = (F.col("source_count") == F.col("target_count")) & (F.col("low") == 0) & (F.col("high") == 0)
+    return sums.select(*by, "bucket", "source_count", "target_count", same.alias("same"))
+
+
+def in_buckets(rows: DataFrame, found: DataFrame, key: Sequence[str], by: Sequence[str] = (), buckets: int = BUCKETS) -> DataFrame:
+    """The rows in the buckets of ``found``, which has one row for a bucket and so is small."""
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+    return rows.withColumn("bucket", bucket).join(F.broadcast(found.select(*by, "bucket")), [*by, "bucket"], "left_semi").drop("bucket")
+
+
 def count_report(rows: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
     """``table_name, source_count, target_count, difference, matched`` per table.
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatload.operators.normalize import form_tables, ntz_literal
 from flatload.operators.reports import table_counts
-from flatload.session import run_folder
+from flatload.session import run_folder, run_together
 from flatload.sinks import files
 from flatload.sinks.targets import ParquetTarget
 from flatload.spec import NestedSpec
@@ -46,10 +47,15 @@ def read_once(nested: DataFrame) -> DataFrame:
 
 
 def load_tables(target, tables: dict[str, DataFrame], order: Sequence[str], mode: str = "append") -> None:
-    """Write tables in ``order`` (parent first): ``append`` or ``replace`` each one."""
-    for name in order:
+    """Write the first table of ``order``, the parent, then all others together: ``append`` or ``replace``."""
+    write = target.append if mode == "append" else target.replace
+
+    def load(name: str) -> None:
         log.info("loading %s (%s)", name, mode)
-        (target.append if mode == "append" else target.replace)(name, tables[name])
+        write(name, tables[name])
+
+    load(order[0])
+    run_together([partial(load, name) for name in order[1:]])
 
 
 def extract(nested: DataFrame, spec: NestedSpec, target) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from flatload.operators import changes as ch
 from flatload.operators import normalize, reconcile
 from flatload.operators.reports import list_size
+from flatload.plans import upkeep
 from flatload.plans.load import snapshot
 from flatload.queries import read_table
 from flatload.queries.nested import read_source
 from flatload.session import run_folder
-from flatload.sinks.targets import ParquetTarget
+from flatload.sinks.keyed import KeyedTables
 from flatload.spec import TRANSFER_ORDER as SPEC
 
 KEY = list(SPEC.key)
@@ -53,18 +54,20 @@ FROM latest l JOIN counts c USING (stonumber, destinationpoint)
 """
 
 
-def merged_orders(spark: SparkSession, base_dir: str, action: str | None = "action") -> DataFrame:
-    target = read_table(spark, base_dir, "loaded_orders").select(*SPEC.target_columns)
-    latest = written_changes(read_table(spark, base_dir, "order_changes"), list(SPEC.target_columns))
-    return ch.merge_by_key(target, latest, KEY, action=action)
+def upserted_orders(store: KeyedTables, latest: DataFrame) -> DataFrame:
+    """The stored parent after an upsert of ``latest``, each row with its ``action``."""
+    held = store.tables()[SPEC.parent_table].select(*KEY, F.lit("updated").alias("_held"))
+    actions = latest.select(*KEY).join(held, KEY, "left").select(*KEY, F.coalesce("_held", F.lit("inserted")).alias("action"))
+    upkeep.apply_changes(latest, store, SPEC)
+    merged = store.tables()[SPEC.parent_table].join(actions, KEY, "left")
+    return merged.select(*SPEC.target_columns, F.coalesce("action", F.lit("unchanged")).alias("action"))
 
 
 def merge_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The loaded parent upserted with the latest change per key, each row with its action."""
-    merged = merged_orders(spark, base_dir)
-    target = ParquetTarget(spark, run_folder(spark, "merge-upsert"))
-    target.replace(SPEC.parent_table, merged)
-    return target.read(SPEC.parent_table).select(*merged.columns)
+    store = KeyedTables(spark, run_folder(spark, "merge-upsert"), KEY)
+    store.publish({SPEC.parent_table: read_table(spark, base_dir, "loaded_orders").select(*SPEC.target_columns)})
+    return upserted_orders(store, written_changes(read_table(spark, base_dir, "order_changes"), list(SPEC.target_columns)))
 
 
 TARGET_COLS = ", ".join(SPEC.target_columns)
@@ -78,34 +81,15 @@ FROM loaded_orders t FULL OUTER JOIN latest l
 """
 
 
-def apply_order_changes(spark: SparkSession, feed: DataFrame, parent: DataFrame, line_items: DataFrame,
-                        target: ParquetTarget) -> tuple[DataFrame, DataFrame]:
-    """Apply a change feed to a parent table and its line items, writing both new tables.
-
-    A changed key's parent row becomes its latest change's target columns and
-    its line items become that change's list elements (none for a NULL or
-    empty list); other keys keep their rows. Applying the same feed again
-    gives the same tables.
-    """
-    child = SPEC.child("STOLINEITEM_LIST")
-    latest = written_changes(feed, [*SPEC.target_columns, child.list_column])
-    new_parent = ch.merge_by_key(parent.select(*SPEC.target_columns), latest.select(*SPEC.target_columns),
-                                 KEY, action=None, check=False)
-    new_items = normalize.unnest_list(latest, SPEC, child, keep_empty=False)
-    items = ch.replace_children(line_items, new_items, latest.select(*KEY), KEY)
-    target.replace(SPEC.parent_table, new_parent)
-    target.replace(child.table, items)
-    return target.read(SPEC.parent_table), target.read(child.table)
-
-
 def upsert_transfer_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """The loaded parent and line items with the change feed applied; returns the new parent."""
-    target = ParquetTarget(spark, run_folder(spark, "upsert-orders"))
-    parent, _ = apply_order_changes(
-        spark, read_table(spark, base_dir, "order_changes"), read_table(spark, base_dir, "loaded_orders"),
-        read_table(spark, base_dir, "loaded_line_items"), target,
-    )
-    return parent
+    store = KeyedTables(spark, run_folder(spark, "upsert-orders"), KEY)
+    items = SPEC.child("STOLINEITEM_LIST")
+    store.publish({SPEC.parent_table: read_table(spark, base_dir, "loaded_orders").select(*SPEC.target_columns),
+                   items.table: read_table(spark, base_dir, "loaded_line_items")})
+    latest = written_changes(read_table(spark, base_dir, "order_changes"), [*SPEC.target_columns, items.list_column])
+    upkeep.apply_changes(latest, store, SPEC)
+    return store.tables()[SPEC.parent_table]
 
 
 UPSERT_TRANSFER_ORDERS_SQL = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from flatload.queries import read_table
 from flatload.queries.changes import KEY, LATEST_CHANGES_CTE, written_changes
 from flatload.queries.nested import read_source
 from flatload.session import run_folder
+from flatload.sinks.keyed import KeyedTables
 from flatload.sinks.targets import ParquetTarget
 from flatload.spec import TRANSFER_ORDER as SPEC
 
@@ -30,6 +33,19 @@ def loaded_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, base_dir, path) for name, path in LOADED.items()}
 
 
+def stored_tables(spark: SparkSession, base_dir: str, name: str, tables: Sequence[str] = tuple(LOADED)) -> KeyedTables:
+    """The loaded tables as the first version of a store in a new run folder."""
+    store = KeyedTables(spark, run_folder(spark, name), KEY)
+    loaded = loaded_tables(spark, base_dir)
+    store.publish({t: loaded[t] for t in tables})
+    return store
+
+
+def all_latest_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest change of every changed order, with all that the target tables need."""
+    return written_changes(read_table(spark, base_dir, "order_changes"), [*SPEC.target_columns, *SPEC.list_columns])
+
+
 def reconcile_all_children(spark: SparkSession, base_dir: str) -> DataFrame:
     """List positions that differ between source and loaded rows in any child table, for orders on both sides."""
     nested, loaded = read_source(spark, base_dir), loaded_tables(spark, base_dir)
@@ -105,8 +121,7 @@ LEFT JOIN s USING (table_name) LEFT JOIN t USING (table_name) LEFT JOIN d ON d.t
 
 def repair_target_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders whose loaded rows differ from the source, after writing tables in which they no longer do."""
-    target = ParquetTarget(spark, run_folder(spark, "repaired"))
-    return upkeep.repair(read_source(spark, base_dir), loaded_tables(spark, base_dir), SPEC, target)
+    return upkeep.repair(read_source(spark, base_dir), stored_tables(spark, base_dir, "repaired"), SPEC)
 
 
 REPAIR_TARGET_TABLES_SQL = f"""
@@ -123,11 +138,9 @@ GROUP BY d.stonumber, d.destinationpoint
 
 def upsert_child_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """All five loaded child tables with each changed order's rows replaced by its latest lists."""
-    latest = written_changes(read_table(spark, base_dir, "order_changes"), [*SPEC.target_columns, *SPEC.list_columns])
-    children = loaded_tables(spark, base_dir)
-    del children[SPEC.parent_table]
-    rows = upkeep.upsert_children(latest, children, SPEC, ParquetTarget(spark, run_folder(spark, "upsert-children")))
-    return rows.select("table_name", *SPEC.child_key(), *UPSERT_FIELDS)
+    store = stored_tables(spark, base_dir, "upsert-children", list(LOADED)[1:])
+    upkeep.apply_changes(all_latest_changes(spark, base_dir), store, SPEC)
+    return upkeep.stack(store.tables()).select("table_name", *SPEC.child_key(), *UPSERT_FIELDS)
 
 
 UPSERT_FIELDS = ["deliveryordernumber", "deliveryorderstatus", "materialcode", "quantity", "serialnumber", "lineitemid", "uom", "trackingnumber"]
@@ -173,7 +186,7 @@ def migrate_with_catch_up(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "migrate-catch-up")
     return upkeep.migrate_with_catch_up(
         spark, read_source(spark, base_dir), read_table(spark, base_dir, "order_changes"), SPEC,
-        f"{folder}/staging", ParquetTarget(spark, f"{folder}/first"), ParquetTarget(spark, f"{folder}/target"))
+        f"{folder}/staging", KeyedTables(spark, f"{folder}/target", KEY))
 
 
 MIGRATE_WITH_CATCH_UP_SQL = f"""
@@ -192,3 +205,24 @@ WITH {LATEST_CHANGES_CTE}, applied AS (
 SELECT table_name, SUM(f) AS first_count, SUM(r) AS removed_count, SUM(a) AS added_count, SUM(f) - SUM(r) + SUM(a) AS final_count
 FROM counts GROUP BY table_name
 """
+
+
+def publish_order_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of all six tables before and after the change feed, which readers see applied at once."""
+    store = stored_tables(spark, base_dir, "publish-changes")
+    before = store.current()
+    after = upkeep.apply_changes(all_latest_changes(spark, base_dir), store, SPEC)
+    return upkeep.version_report(store, [before, after])
+
+
+PUBLISH_ORDER_CHANGES_SQL = f"""
+WITH {LATEST_CHANGES_CTE}, loaded AS (
+  {LOADED_CHILDREN_SQL} UNION ALL BY NAME SELECT '{SPEC.parent_table}' AS table_name, stonumber, destinationpoint FROM loaded_orders
+), rows_of AS (
+  SELECT 1 AS version, table_name FROM loaded
+  UNION ALL SELECT 2, table_name FROM loaded ANTI JOIN latest USING (stonumber, destinationpoint)
+  UNION ALL SELECT 2, table_name FROM ({formed_children_sql('latest')})
+  UNION ALL SELECT 2, '{SPEC.parent_table}' FROM latest
+)
+SELECT CAST(version AS INTEGER) AS version, table_name, COUNT(*) AS record_count, version = 2 AS is_current FROM rows_of GROUP BY version, table_name
+"""

@@ -1,4 +1,4 @@
-"""Where a job writes its intermediate and target tables.
+"""Where a job writes its intermediate and target tables, and jobs that run side by side.
 
 Jobs write to the shared folder the cluster names in ``spark.checkpoint.dir``,
 so that every executor sees the files and a lost executor never loses a
@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -42,3 +45,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` stored as Parquet under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def run_together(jobs: Sequence[Callable[[], None]]) -> None:
+    """Run jobs that do not need each other at the same time, and wait for all of them.
+
+    One job's last tasks then leave no executor idle. The jobs keep the caller's scheduler
+    pool. If any fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        running = [pool.submit(inheritable_thread_target(SparkSession.active())(job)) for job in jobs]
+    for job in running:
+        job.result()

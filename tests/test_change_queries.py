@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from flatload.operators import changes as ch
+from pyspark.sql import functions as F
+
+from flatload.plans import upkeep
 from flatload.queries import changes as q
-from flatload.sinks.targets import ParquetTarget
+from flatload.sinks.keyed import KeyedTables
 from tests.helpers import assert_same_rows, spark_rows
 
 CASES = [
@@ -40,31 +42,32 @@ FROM latest l, LATERAL (SELECT unnest(range(1, len(l.stolineitem) + 1)) AS i) g
 
 def test_upsert_replaces_line_items_and_is_idempotent(spark, sf001, scratch):
     feed = q.read_table(spark, sf001, "order_changes")
-    first = ParquetTarget(spark, f"{scratch}/first")
-    parent, items = q.apply_order_changes(
-        spark, feed, q.read_table(spark, sf001, "loaded_orders"),
-        q.read_table(spark, sf001, "loaded_line_items"), first)
-    assert_same_rows(items, LINE_ITEMS_AFTER_UPSERT_SQL, sf001)
-    second = ParquetTarget(spark, f"{scratch}/second")
-    parent2, items2 = q.apply_order_changes(spark, feed, parent, items, second)
-    assert sorted(spark_rows(parent2)) == sorted(spark_rows(parent))
-    assert sorted(spark_rows(items2), key=repr) == sorted(spark_rows(items), key=repr)
+    store = KeyedTables(spark, scratch, q.KEY)
+    store.publish({q.SPEC.parent_table: q.read_table(spark, sf001, "loaded_orders"),
+                   "STOLINEITEM_LIST": q.read_table(spark, sf001, "loaded_line_items")})
+    latest = q.written_changes(feed, [*q.SPEC.target_columns, "stolineitem"])
+    first = store.tables(upkeep.apply_changes(latest, store, q.SPEC))
+    assert_same_rows(first["STOLINEITEM_LIST"], LINE_ITEMS_AFTER_UPSERT_SQL, sf001)
+    second = store.tables(upkeep.apply_changes(latest, store, q.SPEC))
+    for name, rows in first.items():
+        assert sorted(spark_rows(second[name]), key=repr) == sorted(spark_rows(rows), key=repr)
 
 
-def test_merge_rejects_repeated_change_keys(spark):
-    target = spark.createDataFrame([("a", 1)], "k string, v int")
-    changes = spark.createDataFrame([("b", 2), ("b", 3)], "k string, v int")
-    with pytest.raises(ValueError):
-        ch.merge_by_key(target, changes, ["k"])
-    nulls = spark.createDataFrame([(None, 2)], "k string, v int")
-    with pytest.raises(ValueError):
-        ch.merge_by_key(target, nulls, ["k"])
+def test_upsert_rejects_repeated_and_null_change_keys(spark, sf0001, scratch):
+    orders = q.read_table(spark, sf0001, "loaded_orders").limit(3)
+    store = KeyedTables(spark, scratch, q.KEY)
+    store.publish({q.SPEC.parent_table: orders})
+    for changes in (orders.union(orders), orders.withColumn("stonumber", F.lit(None).cast("string"))):
+        with pytest.raises(ValueError):
+            upkeep.apply_changes(changes, store, q.SPEC)
+    assert store.current() == 1
 
 
-def test_merge_again_only_updates(spark, sf001):
-    merged = q.merged_orders(spark, sf001)
-    latest = q.latest_changes(q.read_table(spark, sf001, "order_changes"), list(q.SPEC.target_columns))
-    again = ch.merge_by_key(merged.drop("action"), latest, q.KEY)
+def test_merge_again_only_updates(spark, sf001, scratch):
+    store = KeyedTables(spark, scratch, q.KEY)
+    store.publish({q.SPEC.parent_table: q.read_table(spark, sf001, "loaded_orders")})
+    latest = q.written_changes(q.read_table(spark, sf001, "order_changes"), list(q.SPEC.target_columns))
+    merged, again = q.upserted_orders(store, latest), q.upserted_orders(store, latest)
     actions = {r[0] for r in again.select("action").distinct().collect()}
     assert actions <= {"updated", "unchanged"}
     assert sorted(spark_rows(again.drop("action"))) == sorted(spark_rows(merged.drop("action")))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from flatload.operators import reconcile
 from flatload.operators.normalize import form_tables
 from flatload.plans import upkeep
 from flatload.queries import devices
 from flatload.queries import upkeep as q
+from flatload.sinks.keyed import KeyedTables
 from flatload.sinks.targets import ParquetTarget
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -18,6 +21,7 @@ CASES = [
     (q.upsert_child_tables, q.UPSERT_CHILD_TABLES_SQL),
     (q.build_order_history, q.BUILD_ORDER_HISTORY_SQL),
     (q.migrate_with_catch_up, q.MIGRATE_WITH_CATCH_UP_SQL),
+    (q.publish_order_changes, q.PUBLISH_ORDER_CHANGES_SQL),
     (devices.extract_dual_imei_info, devices.EXTRACT_DUAL_IMEI_INFO_SQL),
 ]
 
@@ -30,9 +34,11 @@ def test_query_matches_sql(spark, request, folder, query, sql):
 
 
 def test_nothing_is_left_to_repair(spark, sf0001, scratch):
-    nested, target = q.read_source(spark, sf0001), ParquetTarget(spark, scratch)
-    assert not upkeep.repair(nested, q.loaded_tables(spark, sf0001), q.SPEC, target).isEmpty()
-    repaired = {name: target.read(name) for name in q.LOADED}
+    nested, store = q.read_source(spark, sf0001), KeyedTables(spark, scratch, q.KEY)
+    store.publish(q.loaded_tables(spark, sf0001))
+    assert not upkeep.repair(nested, store, q.SPEC).isEmpty()
+    assert upkeep.repair(nested, store, q.SPEC).isEmpty() and store.current() == 2
+    repaired = store.tables()
     assert upkeep.orders_to_repair(form_tables(nested, q.SPEC), repaired, q.SPEC).isEmpty()
     report = upkeep.reconcile_rows(nested, repaired, q.SPEC, ParquetTarget(spark, f"{scratch}/report"))
     upkeep.assert_all_matched(report)
@@ -42,9 +48,26 @@ def test_nothing_is_left_to_repair(spark, sf0001, scratch):
 
 def test_catching_up_again_changes_nothing(spark, sf0001, scratch):
     feed, tables = q.read_table(spark, sf0001, "order_changes"), form_tables(q.read_source(spark, sf0001), q.SPEC)
-    once, twice = ParquetTarget(spark, f"{scratch}/once"), ParquetTarget(spark, f"{scratch}/twice")
-    upkeep.catch_up(feed, tables, q.SPEC, once)
-    after = {name: once.read(name) for name in tables}
-    upkeep.catch_up(feed, after, q.SPEC, twice)
-    for name, df in after.items():
-        assert sorted(spark_rows(df), key=repr) == sorted(spark_rows(twice.read(name)), key=repr)
+    store = KeyedTables(spark, scratch, q.KEY)
+    store.publish(tables)
+    upkeep.catch_up(feed, store, q.SPEC)
+    after = store.tables()
+    upkeep.catch_up(feed, store, q.SPEC)
+    for name, df in store.tables().items():
+        assert sorted(spark_rows(df), key=repr) == sorted(spark_rows(after[name]), key=repr)
+
+
+def test_equal_tables_are_not_joined(spark, sf0001):
+    source = form_tables(q.read_source(spark, sf0001), q.SPEC)
+    shuffled = {name: df.repartition(3, F.rand(1)) for name, df in source.items()}
+    found = upkeep.differences(source, shuffled, q.SPEC)
+    assert found.isEmpty() and "Join" not in found._jdf.queryExecution().toString()
+
+
+def test_buckets_tell_moved_nulls_and_copies_apart(spark):
+    rows = lambda *values: spark.createDataFrame(list(values), "k string, a string, b string")
+    same = lambda one, other: reconcile.compare_buckets(one, other, ["k"], buckets=1).first()["same"]
+    assert same(rows(("k", None, "x"), ("l", "y", "z")), rows(("l", "y", "z"), ("k", None, "x")))
+    assert not same(rows(("k", None, "x")), rows(("k", "x", None)))
+    assert not same(rows(("k", "x", "y"), ("k", "x", "y")), rows(("k", "z", "y"), ("k", "z", "y")))
+    assert not same(rows(("k", "x", "y")), rows(("k", "x", "y"), ("k", "x", "y")))
