@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatload.llm.folds import fold, sample_by_class
-from flatload.llm.tables import read_table
+from flatload.llm.tables import frugal, read_table
 
 #: Labelled documents of each language that the weights are fitted on, at most.
 TRAINING_DOCUMENTS = 1500
@@ -74,6 +74,7 @@ def document_frequencies(documents: DataFrame) -> tuple[int, np.ndarray]:
     driver does not grow with the table.
     """
 
+    @frugal
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, seen = 0, np.zeros(FEATURES, np.int64)
         for batch in batches:
@@ -185,6 +186,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
+    @frugal
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             names, scores = shared.value.predict(batch["text"].tolist())
@@ -203,8 +205,9 @@ def identified_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_identified(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """The documents whose language can be told; those without any letters go.
 
-    The model is learned from ``labelled``; see ``fit``. If no language can be learned
-    there, every document with a letter stays.
+    A null ``lang`` becomes the predicted language; one that is given stays. The model is
+    learned from ``labelled``; see ``fit``. If no language can be learned there, every
+    document with a letter stays as it is.
     """
     model = fit(labelled)
     if not model.languages:
@@ -212,7 +215,13 @@ def keep_identified(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")
-    def language(text: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.predict(text.tolist())[0], dtype=object)
-
-    return documents.where(language("text") != UNKNOWN)
+    @frugal
+    def language(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series(shared.value.predict(batch.tolist())[0], dtype=object)
+
+    # Said to be nondeterministic, so that Spark predicts once for both uses.
+    found = documents.select(F.struct("*").alias("document"), language.asNondeterministic()("text").alias("predicted"))
+    kept = found.where(F.col("predicted") != UNKNOWN)
+    filled = {"lang": F.coalesce(F.col("document")["lang"], "predicted")} if "lang" in documents.columns else {}
+    return kept.select(*(filled.get(c, F.col("document")[c]).alias(c) for c in documents.columns))

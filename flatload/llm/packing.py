@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatload.llm.tables import read_table, written
+from flatload.llm.tables import frugal, read_table, written
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -120,6 +120,7 @@ def tokenized_pieces(documents: DataFrame, definition: str, capacity: int = 2048
     end = np.array([end_id], "<u4").tobytes()
     columns = ["doc_id", "piece", "start", "length", "ids"]
 
+    @frugal
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(shared.value)
         for batch in batches:

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatload.llm.tables import read_table, written
+from flatload.llm.tables import frugal, read_table, written
 
 #: Bytes of the strings whose hashes name a window.
 NAMED_BY = 128
@@ -90,6 +90,7 @@ def _runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
 
 
 def _name_windows(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    @frugal
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, rows, froms = [], [], []
@@ -186,6 +187,7 @@ SPAN = "name long, kind long, place long, count long, is_first boolean"
 def _digests(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """One row for each window of the given kinds of text, with a digest of its bytes."""
 
+    @frugal
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
@@ -204,6 +206,7 @@ def _passages(documents: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
     wanted = kinds.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("name", "kind", "start", "windows", "copies", "texts")).alias("parts"))
     schema = "name long, kind long, doc_id long, text_key long, start long, windows long, copies long, texts long, passage binary"
 
+    @frugal
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -289,6 +292,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = T
     keyed = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     spans = repeated_spans(keyed, length, keep_first).select(F.col("doc_id").alias("of"), F.col("text_key").alias("of_key"), "spans")
 
+    @frugal
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatload.llm.components import connected_components
-from flatload.llm.tables import read_table, written
+from flatload.llm.tables import frugal, read_table, written
 
 #: Segments of a fingerprint: wide enough that a table entry stays rare in large corpora.
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
@@ -55,6 +55,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     repeats; a text with fewer words than a shingle is one shingle.
     """
 
+    @frugal
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = np.fromiter((fingerprint(t, shingle_words) for t in batch["text"]), np.uint64, len(batch))
@@ -114,10 +115,15 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The documents without near-duplicates: of each group the smallest id stays."""
+    """The documents without near-duplicates: of each group the smallest id stays.
+
+    Documents with a null id cannot be told apart by it, so all of them stay.
+    """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    wanted = documents.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("document"))
+    nameless = wanted.where("id is null")
+    return wanted.join(kept, F.col("id") == F.col("kept_id"), "left_semi").unionByName(nameless).select("document.*")
 
 
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:

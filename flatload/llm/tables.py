@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from flatload.session import run_folder, table_path
@@ -26,3 +31,21 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def frugal(run: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """``run``, a function over a task's batches, that gives its freed memory back at the end.
+
+    Python workers live on between tasks, and the allocators keep what a task has freed. The
+    idle workers of earlier stages would take that memory from the stages after them.
+    """
+
+    @wraps(run)
+    def whole(*batches):
+        yield from run(*batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return whole

@@ -115,6 +115,21 @@ def test_unlabelled_documents_with_letters_stay(spark, lang):
     labelled = docs.withColumn("lang", F.lit(lang).cast("string"))
     kept = language.keep_identified(docs, labelled)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [*range(20), 22]
+    assert {r.lang for r in kept.collect()} == {lang}
+
+
+def test_missing_languages_are_filled_in(spark):
+    rows = [(i, prose(i, 40, "abcde" if i % 2 else "defgh"), "xy"[i % 2] if i < 160 else None, None) for i in range(200)] + [(200, "12", "x", None)]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    kept = language.keep_identified(docs, docs).collect()
+    assert {r.doc_id: r.lang for r in kept} == {i: "xy"[i % 2] for i in range(200)}
+
+
+def test_near_duplicates_go_and_nameless_documents_stay(spark):
+    rows = [(3, prose(1, 60)), (2, prose(1, 60)), (None, prose(1, 60)), (4, prose(2, 60)), (None, None)]
+    docs = documents(spark, rows).withColumn("kept_id", F.lit(1)).withColumn("id", F.lit("x"))
+    kept = simhash.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns and sorted(str(r.doc_id) for r in kept.collect()) == ["2", "4", "None", "None"]
 
 
 def test_toxicity_on_held_out_texts():
