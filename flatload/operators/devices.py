@@ -13,12 +13,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatload.functions.columns import format_file_stamp, quarter_hour_floor
 from flatload.operators.normalize import ntz_literal
 from flatload.operators.quality import newest_first
+from flatload.session import run_folder
+from flatload.sinks.files import write_parquet
 
 CYCLE = dt.timedelta(minutes=15)
 
@@ -94,3 +96,35 @@ def latest_state(events: DataFrame, key: Sequence[str], time_column: str, id_col
     payload = F.struct(*[F.col(c) for c in columns])
     best = events.groupBy(*key).agg(F.min_by(payload, rank).alias("_s"))
     return best.select(*key, *[F.col(f"_s.{c}").alias(c) for c in columns])
+
+
+def stays(events: DataFrame, device: str, time: str, event_id: str, place: str) -> DataFrame:
+    """Each device's stays: the longest runs of its successive events at one place.
+
+    Gives the device, ``stay_number`` from 1, the place, ``arrived_at``, ``last_seen_at``,
+    ``left_at`` (the next arrival elsewhere, NULL for the last stay) and ``event_count``.
+    Undated events are ignored. Events are sorted across all tasks. Each task numbers the
+    stays that begin in it, and one row per task and device carries the count on, so a
+    device with a large share of all events is not gathered in one task.
+    """
+    spark = events.sparkSession
+    dated = events.where(F.col(time).isNotNull()).select(device, F.col(time).alias("at"), F.col(event_id).alias("id"), F.col(place).alias("place"))
+    ordered = dated.repartitionByRange(device, "at", "id").sortWithinPartitions(device, "at", "id")
+    path = f"{run_folder(spark, 'stays')}/ordered"
+    write_parquet(ordered.select("*", F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("row")), path)
+    ordered = spark.read.parquet(path)
+
+    here = Window.partitionBy("task", device).orderBy("row")
+    # The first event of a task begins a stay unless the task before ended at the same place.
+    begins = F.coalesce(F.lag("place").over(here) != F.col("place"), F.lit(False)).cast("long")
+    numbered = ordered.withColumn("begins", begins).withColumn("number", F.sum("begins").over(here))
+    tasks = numbered.groupBy("task", device).agg(
+        F.max("number").alias("more"), F.min_by("place", "row").alias("first"), F.max_by("place", "row").alias("last"))
+    across = Window.partitionBy(device).orderBy("task")
+    moved = F.coalesce(F.lag("last").over(across) != F.col("first"), F.lit(True)).cast("long")
+    tasks = tasks.withColumn("moved", moved).select("task", device, (F.sum(F.col("moved") + F.col("more")).over(across) - F.col("more")).alias("before"))
+    found = numbered.join(tasks, ["task", device]).groupBy(device, (F.col("number") + F.col("before")).cast("int").alias("stay_number")).agg(
+        F.any_value("place").alias(place), F.min("at").alias("arrived_at"), F.max("at").alias("last_seen_at"), F.count("*").alias("event_count"))
+    following = found.select(device, (F.col("stay_number") - 1).alias("stay_number"), F.col("arrived_at").alias("left_at"))
+    return found.join(following, [device, "stay_number"], "left").select(
+        device, "stay_number", place, "arrived_at", "last_seen_at", "left_at", "event_count")

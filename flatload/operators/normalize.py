@@ -61,6 +61,22 @@ def form_tables(nested: DataFrame, spec: NestedSpec, keep_empty: bool = False) -
     return tables
 
 
+def nest_tables(tables: dict[str, DataFrame], spec: NestedSpec) -> DataFrame:
+    """The nested table that ``form_tables`` would form ``tables`` from.
+
+    Elements stand in the order of their positions, whose gaps are closed. An order without
+    rows in a child table has a NULL list. Child rows without an order are left out; see
+    ``orphans``. Source columns that the target does not keep are missing.
+    """
+    nested = tables[spec.parent_table].select(*spec.target_columns)
+    for child in spec.children:
+        element = F.col(child.scalar_name) if child.scalar_name else F.struct(*child.field_names)
+        placed = F.array_sort(F.collect_list(F.struct(spec.position, element.alias("element"))))
+        lists = tables[child.table].groupBy(*spec.key).agg(F.transform(placed, lambda e: e["element"]).alias(child.list_column))
+        nested = nested.join(lists, list(spec.key), "left")
+    return nested.select(*(c for c in spec.source_type if c in nested.columns))
+
+
 def conform_to_target(df: DataFrame, spec: NestedSpec, lenient: bool = True) -> DataFrame:
     """Select, order and type the target columns of the parent.
 
