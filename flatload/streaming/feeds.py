@@ -60,6 +60,7 @@ def last_batch(spark: SparkSession, root: str) -> int:
     """The number of the last batch that wrote under ``root``; -1 before the first.
 
     Batches are numbered without gaps, so a few probes find the last one among any number.
+    All of them must still be there.
     """
     there = lambda batch_id: read_if_there(spark, f"{root}/batch_id={batch_id}") is not None
     first_missing = 1
@@ -110,9 +111,14 @@ def _resolved(spark: SparkSession, table_root: str, key: Sequence[str], upto: in
     return rows.groupBy(*key).agg(F.max("latest").alias("latest"))
 
 
+def _last_batch(spark: SparkSession, table_root: str) -> int:
+    # Update sets that a snapshot holds may have been deleted, so they are listed, not probed.
+    return spark.read.parquet(f"{table_root}/updates").agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+
+
 def current_rows(spark: SparkSession, table_root: str, key: Sequence[str]) -> DataFrame:
     """One row per key: its latest change, from the newest snapshot and the update sets after it."""
-    return _resolved(spark, table_root, key, last_batch(spark, f"{table_root}/updates")).select(*key, "latest.*")
+    return _resolved(spark, table_root, key, _last_batch(spark, table_root)).select(*key, "latest.*")
 
 
 def compact_updates(spark: SparkSession, table_root: str, key: Sequence[str], upto: int | None = None) -> int:
@@ -123,7 +129,7 @@ def compact_updates(spark: SparkSession, table_root: str, key: Sequence[str], up
     not by the length of the stream's history. Safe to run while the stream
     runs: update sets written later are simply not folded yet.
     """
-    upto = last_batch(spark, f"{table_root}/updates") if upto is None else upto
+    upto = _last_batch(spark, table_root) if upto is None else upto
     _resolved(spark, table_root, key, upto).write.mode("overwrite").parquet(f"{table_root}/snapshots/upto={upto}")
     return upto
 
