@@ -94,10 +94,15 @@ def main(argv: list[str] | None = None) -> int:
                                         "lastupdateddate", args.since)
         report = rows.agg(F.count("*").alias("orders"), F.max("lastupdateddate").alias("latest_update"))
     elif args.job == "reconcile":
-        loaded = {name: target.read(name) for name in TRANSFER_ORDER.table_names()}
+        kept = KeyedTables(spark, args.target, TRANSFER_ORDER.key)
+        loaded = kept.tables() if kept.current() else {name: target.read(name) for name in TRANSFER_ORDER.table_names()}
         report = upkeep.reconcile_rows(read_nested(spark, args.source), loaded, TRANSFER_ORDER, target)
         report.show(truncate=False)
-        upkeep.assert_all_matched(report)
+        try:
+            upkeep.assert_all_matched(report)
+        except RuntimeError as differing:
+            print(differing, file=sys.stderr)
+            return 1
         return 0
     elif args.job == "repair":
         store = KeyedTables(spark, args.target, TRANSFER_ORDER.key)

@@ -66,6 +66,8 @@ def test_restart_incremental_and_reconcile_from_the_command_line(spark, sf0001,
     repaired = os.path.join(scratch, "repaired")
     assert main(["repair", "--source", few, "--loaded", target, "--target", repaired]) == 0
     assert main(["reconcile", "--source", few, "--target", repaired]) == 0
+    assert main(["rollback", "--target", repaired, "--version", "1"]) == 0
+    assert main(["reconcile", "--source", source, "--target", repaired]) == 0
     newer = os.path.join(scratch, "newer")
     for _ in range(2):
         assert main(["incremental", "--source", source, "--target", newer, "--since", "2025-01-01"]) == 0
