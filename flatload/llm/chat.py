@@ -47,8 +47,10 @@ def choose_paths(nodes: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     smallest leaf. Returns ``tree``, ``path`` (its rank from 1), ``node`` and
     ``depth`` (0 at the root). Null scores count as 0. A node whose parent is
     missing starts a path of its own. Nodes on a cycle have no root and are left
-    out. Empty input gives no rows.
+    out. A null tree is a tree like any other. Empty input gives no rows.
     """
+    # Joins on a struct find equal values even where these are null.
+    nodes = nodes.withColumn("tree", F.struct("tree"))
     own = F.coalesce(F.col("score").cast("double"), F.lit(0.0))
     links = nodes.select("tree", "node", F.col("parent").alias("up"), own.alias("total"))
     known = links.select(F.col("tree").alias("t"), F.col("node").alias("n"))
@@ -79,7 +81,7 @@ def choose_paths(nodes: DataFrame, paths_per_tree: int = 1) -> DataFrame:
         found = found.unionByName(higher.select("tree", "path", F.col("up").alias("node"), (F.col("depth") - 2**k).alias("depth")))
         if k % 3 == 0:
             found = written(found, "reply-paths")
-    return found
+    return found.withColumn("tree", F.col("tree")["tree"])
 
 
 def format_turns(turns: DataFrame) -> DataFrame:
@@ -150,7 +152,8 @@ def formatted_conversations(spark: SparkSession, base_dir: str) -> DataFrame:
     extra = spark.createDataFrame([(-1, 0, "user", hostile), (-1, 1, "assistant", hostile)], chats.schema)
     trees = written(as_reply_trees(chats.unionByName(extra)), "reply-trees")
     paths = choose_paths(trees)
-    turns = paths.join(trees, ["tree", "node"]).select(F.col("tree").alias("conversation"), "depth", "role", "text")
+    said = trees.select(F.col("tree").alias("conversation"), F.col("node").alias("message"), "role", "text")
+    turns = paths.join(said, F.col("tree").eqNullSafe(F.col("conversation")) & (F.col("node") == F.col("message")))
     back = format_turns(turns).select(
         "conversation", F.length("formatted").cast("long").alias("formatted_chars"),
         read_turns(F.col("formatted")).alias("turns"), loss_text(F.col("segments")).alias("loss"),

@@ -147,23 +147,24 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     the next document by id (after the last: the first). ``shared_start`` is the
     number of characters that both begin with. Null texts are empty; an empty
     text shares nothing but with other empty texts. Rows with equal ids follow
-    each other by text. An empty table gives no rows.
+    each other by text; those without an id come first. An empty table gives no rows.
 
     Texts move once, into ranges of ids. Each range's task also gives its first and
     last text, and the pairs across ranges are made from these.
     """
     columns = [c.split()[0] for c in RESULT.split(", ")]
     edge = ["first_id", "first_text", "last_id", "last_text"]
-    ordered = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    # Python gets ids as text: beside nulls, numbers would become inexact.
+    ordered = documents.select(F.col("doc_id").cast("long"), F.col("doc_id").cast("long").cast("string").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = before = None
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
+            for doc_id, text in zip(batch["id"], batch["text"]):
                 own = PrefixHashes(text)
-                now = (doc_id, text, own, own.fingerprint())
+                now = (doc_id and int(doc_id), text, own, own.fingerprint())
                 if before:
                     rows.append((*_compared(*before, text, now[3]), *[None] * len(edge)))
                 first, before = first or now[:2], now
@@ -173,20 +174,20 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 
     found = written(ordered.mapInPandas(run, RESULT + ", first_id long, first_text string, last_id long, last_text string"), "fingerprints")
     # One row for each range of ids.
-    edges = found.where("first_id is not null").select(*edge)
+    edges = found.where("first_text is not null").select(*edge)
     order = Window.orderBy("first_id", "first_text", "last_id", "last_text")
     following = F.coalesce(F.lead("first_text").over(order), F.first("first_text").over(order))
 
     def across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, after in zip(batch["last_id"].tolist(), batch["last_text"], batch["following"]):
+            for doc_id, text, after in zip(batch["id"], batch["last_text"], batch["following"]):
                 own = PrefixHashes(text)
-                rows.append(_compared(doc_id, text, own, own.fingerprint(), after, PrefixHashes(after).fingerprint()))
-            yield pd.DataFrame(rows, columns=columns)
+                rows.append(_compared(doc_id and int(doc_id), text, own, own.fingerprint(), after, PrefixHashes(after).fingerprint()))
+            yield pd.DataFrame(rows, columns=columns, dtype=object)
 
-    pairs = edges.withColumn("following", following).select("last_id", "last_text", "following")
-    return found.where("first_id is null").select(*columns).unionByName(pairs.mapInPandas(across, RESULT))
+    pairs = edges.withColumn("following", following).select(F.col("last_id").cast("string").alias("id"), "last_text", "following")
+    return found.where("first_text is null").select(*columns).unionByName(pairs.mapInPandas(across, RESULT))
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -87,20 +87,20 @@ def _progress_at(area: Column, pieces: Column) -> Column:
 def schedule_documents(sizes: DataFrame, schedules: DataFrame, total_share: float, max_repeats: int = 2) -> DataFrame:
     """Training positions of every document.
 
-    ``sizes`` has ``doc_id``, ``source`` and ``size`` (words); ``schedules`` has
+    ``sizes`` is as from ``document_sizes``; ``schedules`` has
     ``source`` and ``knots``, an array of ``(at, weight)`` with ``at`` rising from
     0 to 1. The mix takes ``total_share`` times all words. Returns ``doc_id``,
-    ``source``, ``size``, ``source_size``, ``target`` and ``positions``: one
+    ``text_key``, ``source``, ``size``, ``source_size``, ``target`` and ``positions``: one
     training position for each time the document is used, none if it is left out.
 
     A document is used whole. Its copy counts as wanted when the middle of its
     words lies within the target, so a source misses its target by half a document
     at most. Null sources are a source of their own; a source without a schedule
     is left out; null sizes count as 0, and empty documents are never used.
-    Repeated ids with equal source and size are placed side by side.
+    Rows that repeat both id and text are placed side by side.
     """
-    rows = sizes.select("doc_id", "source", F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size"))
-    rows = written(rows.withColumn("place", F.xxhash64("doc_id")), "mix-sizes")
+    rows = sizes.select("doc_id", "text_key", "source", F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size"))
+    rows = written(rows.withColumn("place", F.xxhash64("doc_id", "text_key")), "mix-sizes")
     runs = max(1, -(-rows.count() // ROWS_PER_RUN))
     # Runs are ranges of the place, so the order within a source does not depend on their number.
     run = F.floor((F.shiftrightunsigned("place", 1).cast("double")) / F.lit(2.0**63) * runs).cast("long")
@@ -122,7 +122,7 @@ def schedule_documents(sizes: DataFrame, schedules: DataFrame, total_share: floa
         F.col("s.source").alias("of"), F.col("s.run").alias("of_run"), "run_start", "source_size", "target", "pieces", "share"
     )
 
-    within = Window.partitionBy("source", "run").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "run").orderBy("place", "doc_id", "text_key").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("words_before", F.coalesce(F.sum("size").over(within), F.lit(0))).join(
         facts, F.col("source").eqNullSafe(F.col("of")) & (F.col("run") == F.col("of_run"))
     )
@@ -131,7 +131,7 @@ def schedule_documents(sizes: DataFrame, schedules: DataFrame, total_share: floa
     wanted = F.filter(uses, lambda at: (at <= F.col("target")) & (F.col("size") > 0))
     positions = F.transform(wanted, lambda at: _progress_at(at / F.col("target") * F.col("share"), F.col("pieces")))
     return placed.select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce(positions, F.array().cast("array<double>")).alias("positions")
+        "doc_id", "text_key", "source", "size", "source_size", "target", F.coalesce(positions, F.array().cast("array<double>")).alias("positions")
     )
 
 
@@ -139,18 +139,21 @@ def mix_documents(documents: DataFrame, schedules: DataFrame, total_share: float
     """The documents of the mix in training order, each as often as it is used.
 
     Keeps the input's columns. The order is a range sort by training position, so
-    every written file covers one stretch of training.
+    every written file covers one stretch of training. Documents that share an id, or
+    have none, are told apart by source and text; rows equal in all three are used alike.
     """
     scheduled = schedule_documents(document_sizes(documents), schedules, total_share, max_repeats)
-    used = scheduled.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("mixed_id"), F.explode("positions").alias("mixed_at"))
-    rows = documents.select("doc_id", F.struct("*").alias("document"))
-    joined = rows.join(used, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    # Structs are equal where the same fields are null.
+    used = scheduled.select(F.struct("doc_id", "source", "text_key").alias("mixed_id"), "positions").dropDuplicates(["mixed_id"])
+    used = used.select("mixed_id", F.explode("positions").alias("mixed_at"))
+    rows = documents.select(F.struct("doc_id", "source", F.xxhash64("text").alias("text_key")).alias("key"), F.struct("*").alias("document"))
+    joined = rows.join(used, F.col("key") == F.col("mixed_id"))
     return joined.repartitionByRange("mixed_at", "mixed_id").sortWithinPartitions("mixed_at", "mixed_id").select("document.*")
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of words (null text: 0)."""
-    return documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    """``doc_id``, ``text_key`` (a hash of the text), ``source`` and ``size``, the number of words (null text: 0)."""
+    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
 
 
 def alternating_schedules(documents: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0)) -> DataFrame:

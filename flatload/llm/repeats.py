@@ -10,9 +10,9 @@ without comparing texts pairwise:
 2. Runs whose name occurs once cannot repeat. Where all runs of a name hold the same
    text, they repeat as a whole.
 3. Only names with different texts are left. Their texts, one for each kind, are
-   sorted into suffix arrays of bounded size. There, windows that agree in ``length``
-   bytes stand side by side in order of position, so the previous smaller position
-   that matches a window is the entry before it, and a window without one is the first.
+   sorted into suffix arrays of bounded size. There, the longest string that a window
+   shares with an earlier one is shared with the nearest smaller position before or
+   after it in suffix order. If neither agrees in ``length`` bytes, the window is the first.
 
 Names that very many different texts share, such as those of a licence line in ever
 new surroundings, would make one suffix array too large. Their windows are matched by
@@ -26,7 +26,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatload.llm.tables import frugal, read_table, written
@@ -145,6 +145,28 @@ def suffix_order(data: bytes, length: int) -> np.ndarray:
     return rank[: len(data)]
 
 
+def smaller_positions(order: np.ndarray, agrees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The previous and the next smaller position of every position in suffix order.
+
+    ``order`` lists the positions by suffix; ``agrees`` tells which entries agree with
+    the one before in as many bytes as count. A smaller position that does not agree
+    that far is no match and given as -1, as is a missing one.
+    """
+    count, sides = len(order), []
+    last = np.append(order, -1)
+    for step, linked in ((-1, agrees), (1, np.append(agrees[1:], False))):
+        near = np.append(np.where(linked, np.arange(count) + step, count), count)
+        looking = np.flatnonzero(last[near[:-1]] > order)
+        while len(looking):
+            # All entries up to a larger one's own nearest are larger still.
+            near[looking] = near[near[looking]]
+            looking = looking[last[near[looking]] > order[looking]]
+        side = np.empty(count, np.int64)
+        side[order] = last[near[:-1]]
+        sides.append(side)
+    return sides[0], sides[1]
+
+
 def _match(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Find the repeated windows among the kinds of text in one suffix array."""
 
@@ -156,16 +178,14 @@ def _match(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         owner = np.repeat(np.arange(len(kinds)), windows)
         place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
         rank = suffix_order(b"".join(kinds["passage"]), length)[begins[owner] + place]
-        # Equal windows side by side, by the position at which each first occurs.
-        doc, key = kinds["doc_id"].to_numpy()[owner], kinds["text_key"].to_numpy()[owner]
-        order = np.lexsort((kinds["start"].to_numpy()[owner] + place, key, doc, rank))
-        earlier = np.append(False, rank[order[1:]] == rank[order[:-1]])
-        later = np.append(earlier[1:], False)
-        copies = kinds["copies"].to_numpy()[owner[order]] > 1
-        found = order[earlier | later | copies]
-        first = np.empty(len(owner), bool)
-        first[order] = ~earlier
-        found.sort()
+        # Windows are numbered by document and place, so a smaller number is an earlier occurrence.
+        order = np.argsort(rank)
+        before, after = smaller_positions(order, np.append(False, rank[order[1:]] == rank[order[:-1]]))
+        first = (before < 0) & (after < 0)
+        repeated = ~first | (kinds["copies"].to_numpy()[owner] > 1)
+        for earlier in (before, after):
+            repeated[earlier[earlier >= 0]] = True
+        found = np.flatnonzero(repeated)
         return _spans(kinds["name"].to_numpy()[owner[found]], kinds["kind"].to_numpy()[owner[found]], place[found], first[found])
 
     return run
@@ -222,14 +242,21 @@ def _passages(documents: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
     return unique.select("doc_id", "text_key", "text", "parts").mapInPandas(run, schema)
 
 
+def _place(doc_id: str) -> Column:
+    """A document's place in the order of first occurrences: its id; without one, before all others."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63)))
+
+
 def repeated_spans(documents: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """``doc_id``, ``text_key`` and ``spans``: byte ranges to remove, as (start, end) pairs.
 
-    ``documents`` has ``doc_id``, ``text_key`` (a hash of the text) and ``text``.
+    ``documents`` has ``doc_id`` (see ``_place``), ``text_key`` (a hash of the text) and ``text``.
     """
     named = documents.select("doc_id", "text_key", "text").mapInPandas(_name_windows(length), RUN)
     runs = written(named, "runs")
     names = runs.groupBy("name").agg(F.count("*").alias("runs"), F.min("kind").alias("least"), F.max("kind").alias("most")).where("runs > 1")
+    # Written first: joined to its own source in one plan, a very frequent name could not be split.
+    names = written(names, "run-names")
     shared = written(runs.join(names, "name").withColumn("mixed", F.col("least") != F.col("most")).drop("runs", "least", "most"), "shared-runs")
 
     place = F.struct("doc_id", "text_key", "start")
@@ -258,7 +285,7 @@ def repeated_spans(documents: DataFrame, length: int, keep_first: bool) -> DataF
     found = written(found.join(firsts, ["name", "kind"]), "matches")
     spans = shared.join(found, ["name", "kind"])
     if keep_first:
-        here = F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("text_key") == F.col("first_key")) & (F.col("start") == F.col("first_start"))
+        here = (F.col("doc_id") == F.col("first_doc")) & (F.col("text_key") == F.col("first_key")) & (F.col("start") == F.col("first_start"))
         spans = spans.where(~(F.col("is_first") & here))
     begin = F.col("start") + F.col("place")
     return spans.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(begin.alias("start"), (begin + F.col("count") + length - 1).alias("end"))).alias("spans"))
@@ -286,11 +313,11 @@ def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = T
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes
     that stay. With ``keep_first`` a passage stays where it occurs first, by document id
     and position; without, all its copies go. ``length`` is at least 128. Null texts are
-    empty. Rows that repeat both id and text count as copies of each other; with
-    ``keep_first`` all of them keep what the first one keeps.
+    empty. Documents without an id come first. Rows that repeat both id and text count
+    as copies of each other; with ``keep_first`` all of them keep what the first one keeps.
     """
     keyed = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    spans = repeated_spans(keyed, length, keep_first).select(F.col("doc_id").alias("of"), F.col("text_key").alias("of_key"), "spans")
+    spans = repeated_spans(keyed.withColumn("doc_id", _place("doc_id")), length, keep_first).select(F.col("doc_id").alias("of"), F.col("text_key").alias("of_key"), "spans")
 
     @frugal
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -302,7 +329,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = T
                 rows.append((doc_id, len(data), len(data) - len(kept), len(gone), kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = keyed.join(spans, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_key")), "left")
+    joined = keyed.join(spans, (_place("doc_id") == F.col("of")) & (F.col("text_key") == F.col("of_key")), "left")
     return joined.select("doc_id", "text", "spans").mapInPandas(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
@@ -321,14 +348,14 @@ def cut_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """
     whole = documents.select("doc_id", "text", F.struct("*").alias("document"))
     keyed = whole.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    texts = keyed.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), "text_key")
+    texts = keyed.select(_place("doc_id").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), "text_key")
     spans = repeated_spans(texts, length, keep_first=True).select(F.col("doc_id").alias("of"), F.col("text_key").alias("of_key"), "spans")
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([t if f is None else kept_bytes(t.encode("utf-8", "surrogatepass"), _merged(f)).decode("utf-8", "ignore") for t, f in zip(text, found)], dtype=object)
 
-    joined = keyed.join(spans, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_key")), "left")
+    joined = keyed.join(spans, (_place("doc_id") == F.col("of")) & (F.col("text_key") == F.col("of_key")), "left")
     joined = joined.withColumn("left_over", F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut("text", "spans")))
     joined = joined.where("spans is null or left_over <> ''")
     changed = {"text": F.col("left_over"), "n_chars": F.length("left_over")}

@@ -62,7 +62,8 @@ class Index:
         rest = sample - self.coarse[_nearest(sample, self.coarse)]
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.books = [_centres(rest[:, p], CODES, 6) for p in self.parts]
-        apart = np.sqrt(((self.coarse[:, None] - self.coarse[None]) ** 2).sum(axis=2))
+        norms = (self.coarse**2).sum(axis=1)
+        apart = np.sqrt(np.maximum(norms[:, None] + norms - 2 * self.coarse @ self.coarse.T, 0))
         self.apart = np.where(apart > 0, apart, np.inf)
 
     def visits(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,15 +91,14 @@ class Index:
         return np.sqrt(np.maximum(total, 0))
 
 
-def unit_vectors(column: pd.Series) -> np.ndarray:
-    """Vectors in double precision, scaled to length 1; rows that have no direction are NaN."""
-    width = max((len(v) for v in column if v is not None), default=0)
+def unit_vectors(column: pd.Series, width: int) -> np.ndarray:
+    """Vectors in double precision, scaled to length 1; rows of another width or without a direction are NaN."""
     out = np.full((len(column), width), np.nan)
     for i, v in enumerate(column):
-        if v is not None and len(v) == width and width:
+        if v is not None and len(v) == width:
             out[i] = np.asarray(v, float)
     with np.errstate(all="ignore"):
-        out /= np.abs(out).max(axis=1, keepdims=True) if width else 1
+        out /= np.abs(out).max(axis=1, keepdims=True)
         out /= np.sqrt((out**2).sum(axis=1, keepdims=True))
     out[~np.isfinite(out).all(axis=1)] = np.nan
     return out
@@ -157,15 +157,18 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFr
     ``embeddings`` has ``vec_id`` and ``embedding``, an array of numbers. Vectors with
     a cosine of ``least`` or more are linked; a component's smallest id is kept. Equal
     vectors are compared once and counted as often as they occur. Vectors that are
-    null, zero, of another width than the rest of their batch or hold null or
-    non-finite numbers link with nothing. Repeated ids give one row each.
+    null, zero, of another width than most or hold null or non-finite numbers link
+    with nothing. Repeated ids give one row each.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
+    widths = rows.groupBy(F.size("embedding").alias("width")).count().where("width > 0")
+    usual = widths.orderBy(F.desc("count"), F.desc("width")).first()
+    width = usual["width"] if usual else 1
 
     def scaled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            units = unit_vectors(batch["embedding"])
-            vectors = [u.tobytes() if len(u) and np.isfinite(u).all() else None for u in units]
+            units = unit_vectors(batch["embedding"], width)
+            vectors = [u.tobytes() if np.isfinite(u).all() else None for u in units]
             yield pd.DataFrame({"vec_id": batch["vec_id"], "vector": vectors})
 
     units = written(rows.mapInPandas(scaled, "vec_id long, vector binary"), "unit-vectors")
