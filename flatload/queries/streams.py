@@ -1,7 +1,6 @@
 """Streaming queries: the change feed and device events read as streams.
 
-Each query streams its table from ``base_dir`` (the table's file, picked out
-of the folder with a glob filter), runs the streaming job until the data
+Each query streams its table from ``base_dir``, runs the streaming job until the data
 available now is processed, and returns the job's resulting table.
 """
 
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatload.functions.columns import recode_by_substring
 from flatload.queries import read_table
 from flatload.queries.devices import RECODE_BY_SUBSTRING_SQL, rules
-from flatload.session import run_folder
+from flatload.session import run_folder, table_path
 from flatload.spec import TRANSFER_ORDER as SPEC
 from flatload.streaming import feeds
 
@@ -23,12 +22,16 @@ LATE_AFTER = dt.timedelta(hours=1)
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Table ``name`` of ``base_dir`` read as a stream of its Parquet files."""
+    """Table ``name`` of ``base_dir`` read as a stream of its Parquet files.
+
+    The table may be one file or a folder of files. Spark streams a single file only from
+    a path with a pattern, so the name is given as one that nothing else matches.
+    """
     schema = read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(base_dir)
+    return reader.parquet(table_path(base_dir, f"{{{name}}}"))
 
 
 def stream_order_changes(spark: SparkSession, base_dir: str) -> DataFrame:

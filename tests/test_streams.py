@@ -28,6 +28,18 @@ def test_stream_matches_sql(spark, request, folder, query, sql):
     assert_same_rows(query(spark, base), sql, base)
 
 
+@pytest.mark.parametrize("query,sql,table", [
+    (q.stream_device_history_cycles, q.STREAM_DEVICE_HISTORY_CYCLES_SQL, "device_history"),
+])
+def test_stream_of_a_table_in_many_files(spark, sf0001, scratch, query, sql, table):
+    os.makedirs(f"{scratch}/{table}.parquet")
+    split_by_arrival(sf0001, table, "ingested_at" if table == "device_history" else "received_at", 3, f"{scratch}/{table}.parquet")
+    shutil.copy2(f"{sf0001}/recode_rules.parquet", scratch)
+    # A table whose name starts the same is not part of the stream.
+    shutil.copy2(f"{sf0001}/{table}.parquet", f"{scratch}/{table}_old.parquet")
+    assert_same_rows(query(spark, scratch), sql, sf0001)
+
+
 def split_by_arrival(base: str, table: str, order: str, parts: int, out: str) -> list[str]:
     """Write ``table`` as ``parts`` files in arrival order, oldest first (older modification times)."""
     con = duckdb.connect()
