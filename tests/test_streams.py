@@ -31,6 +31,7 @@ def test_stream_matches_sql(spark, request, folder, query, sql):
 @pytest.mark.parametrize("query,sql,table", [
     (q.stream_device_history_cycles, q.STREAM_DEVICE_HISTORY_CYCLES_SQL, "device_history"),
     (q.stream_late_changes, q.STREAM_LATE_CHANGES_SQL, "order_changes"),
+    (q.stream_order_changes, q.STREAM_ORDER_CHANGES_SQL, "order_changes"),
 ])
 def test_stream_of_a_table_in_many_files(spark, sf0001, scratch, query, sql, table):
     os.makedirs(f"{scratch}/{table}.parquet")
