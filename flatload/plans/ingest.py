@@ -121,7 +121,9 @@ def ingest_exact(spark: SparkSession, folder: str, spec: NestedSpec, target, sep
     rows = staging.read_staged_files(spark, spec, folder, sep)
     parent = rows[spec.parent_table]
     order = [*quality.newest_first("lastupdateddate"), F.xxhash64(*parent.columns)]
-    tables = {spec.parent_table: conform_to_target(quality.keep_one_per_key(parent, spec.key, order), spec)}
+    # Only what the target holds is shuffled, not the lists' text.
+    kept = quality.keep_one_per_key(parent, spec.key, order, columns=spec.target_columns)
+    tables = {spec.parent_table: conform_to_target(kept, spec)}
     for child in spec.children:
         tables[child.table] = quality.drop_exact_copies(rows[child.table])
     load_tables(target, tables, spec.table_names(), mode="append")

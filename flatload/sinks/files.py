@@ -118,4 +118,4 @@ def write_staging_csv(
 def read_staging_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|") -> DataFrame:
     """Read files written by ``write_staging_csv`` back into ``schema``."""
     staged = spark.read.schema(schema).options(**STAGING_CSV).option("sep", sep).csv(path)
-    return _change_strings(staged, lambda c: F.regexp_replace(c, r"^\\", ""))
+    return _change_strings(staged, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))

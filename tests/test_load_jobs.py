@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,3 +88,10 @@ def test_one_folder_is_read(spark, scratch):
     day = files.read_folder(spark, scratch, schema, "day", "a")
     assert spark_rows(day) == [(1,)] and all("day=a" in f for f in day.inputFiles())
     assert spark_rows(files.read_folder(spark, scratch, schema, "day", "c")) == []
+
+
+def test_staged_tables_are_written_at_the_same_time(spark, monkeypatch):
+    # Each write waits for the others to begin, and fails if they do not.
+    others = threading.Barrier(3, timeout=20)
+    monkeypatch.setattr(staging.files, "write_staging_csv", lambda *_, **__: others.wait())
+    staging.stage_tables(dict.fromkeys("abc", spark.range(1)), "unused")
