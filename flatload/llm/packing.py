@@ -16,13 +16,17 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,17 +34,19 @@ from flatload.llm.tables import frugal, read_table, written
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
-#: Bytes of ids that a task hands over at a time.
-_BYTES_PER_STEP = 8_000_000
+#: Bytes of text that a task turns into ids at a time.
+_BYTES_PER_STEP = 4_000_000
 
 #: Words whose ids a task remembers; the memory starts anew when it is full.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 200_000
 
-#: Python splits here, tokenizers don't take these for white space.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
+#: Python and Arrow split here, tokenizers don't take these for white space.
+_ODD_SPACE = "[\x1c-\x1f]"
 
-#: A word of Latin letters that no normalization changes but for case, and what may follow it.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+#: Latin letters that no normalization changes but for case, and what may follow a word of them.
+_LETTERS = "".join(c for c in map(chr, range(0x41, 0x100)) if c.lower() != c.upper() and c != "µ")
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_WORD = f"^[{_LETTERS}]+[{re.escape(_MARKS)}]*$"
 
 _tokenizers: dict[int, WordTokenizer] = {}
 
@@ -50,7 +56,7 @@ class WordTokenizer:
 
     Texts repeat most of their words, so ids are remembered by word. New plain
     words skip the costly parts of encoding, if samples show that this tokenizer
-    lowers case and keeps letters and punctuation apart.
+    lowers case, keeps letters and punctuation apart and maps letters one by one.
     """
 
     def __init__(self, definition: str):
@@ -59,45 +65,62 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
-        samples = ["Straße", "niño", "THE", "re", "Übermäßig", "s"]
-        sampled = self._encoded([*samples, *(w + ".," for w in samples), ".,"])
-        self.plain = self._plain([w.lower() for w in samples]) == sampled[:6] and sampled[6:12] == [w + sampled[12] for w in sampled[:6]]
+        split = self.tokenizer.pre_tokenizer
+        self.letters = {ord(c): "".join(part for part, _ in split.pre_tokenize_str(c)) for c in _LETTERS} if split else {}
+        samples = ["Straße", "niño", "THE", "re", "Übermäßig", "s", _LETTERS]
+        *sampled, marks = self._encoded([*samples, *(w + _MARKS for w in samples), _MARKS])
+        alone = self._plain([w.lower() for w in samples])
+        self.plain = sampled == [*alone, *(ids + marks for ids in alone)]
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(f.ids, "<u4").tobytes() for f in found]
+        return [array("I", f.ids).tobytes() for f in found]
 
     def _plain(self, words: list[str]) -> list[bytes]:
         """Ids of lower-case plain words."""
-        if not words:
-            return []
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(words))
-        if len(pieces) != len(words):
-            return self._encoded(words)
         split = self.tokenizer.model.tokenize
-        return [array("I", [token.id for token in split(piece)]).tobytes() for piece, _ in pieces]
-
-    def _learn(self, words: set[str]) -> None:
-        known = self.known
-        parts = {w: m.groups() for w in words if self.plain and (m := _PLAIN_WORD.fullmatch(w))}
-        other = [*words.difference(parts), *{tail for _, tail in parts.values() if tail and tail not in known}]
-        known.update(zip(other, self._encoded(other)))
-        heads = list({low for head, _ in parts.values() if (low := head.lower()) not in known})
-        known.update(zip(heads, self._plain(heads)))
-        for word, (head, tail) in parts.items():
-            known[word] = known[head.lower()] + (known[tail] if tail else b"")
+        return [array("I", [token.id for token in split(w.translate(self.letters))]).tobytes() for w in words]
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if self.plain and not w.strip(_LETTERS)]
+        self.known.update(zip(plain, self._plain(plain)))
+        other = [w for w in words if w not in self.known]
+        self.known.update(zip(other, self._encoded(other)))
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word; words of plain letters are in lower case."""
+        each = words.dictionary_encode()
+        different = each.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([w for w in different if w not in self.known])
+        return pa.array(map(self.known.__getitem__, different), pa.binary()).take(each.indices)
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
+        if not self.plain:
+            return self._looked_up(words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.utf8_rtrim(words, _MARKS)), words)
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+        return pc.binary_join_element_wise(self._looked_up(heads), self._looked_up(tails), b"")
+
+    def joined_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        if pc.any(pc.match_substring_regex(texts, _ODD_SPACE)).as_py():
+            odd = re.compile(_ODD_SPACE).search
+            words = pa.array([[t] if odd(t) else t.split() for t in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            words = pc.utf8_split_whitespace(texts)
+        each = words.flatten().dictionary_encode()
+        found = self._word_ids(each.dictionary).take(each.indices)
+        ends = np.frombuffer(found.buffers()[1], "<i4")[words.offsets.to_numpy()] // 4
+        return np.frombuffer(found.buffers()[2] or b"", "<u4")[: ends[-1]], np.diff(ends)
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as unsigned little-endian 32-bit numbers."""
-        for at in range(0, len(texts), 64):
-            part = [self._encoded([t]) if _ODD_SPACE.search(t) else t.split() for t in texts[at : at + 64]]
-            words = set().union(*(found for found in part if found and isinstance(found[0], str)))
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known = {}
-            if missing := words.difference(self.known):
-                self._learn(missing)
-            for found in part:
-                yield b"".join(found) if found and isinstance(found[0], bytes) else b"".join(map(self.known.__getitem__, found))
+        ids, lengths = self.joined_ids(pa.array(texts, pa.string()))
+        for end, length in zip(np.cumsum(lengths), lengths):
+            yield ids[end - length : end].tobytes()
 
 
 def _tokenizer(definition: str) -> WordTokenizer:
@@ -117,27 +140,33 @@ def tokenized_pieces(documents: DataFrame, definition: str, capacity: int = 2048
     a piece's ids as unsigned little-endian 32-bit numbers.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
-    end = np.array([end_id], "<u4").tobytes()
-    columns = ["doc_id", "piece", "start", "length", "ids"]
+
+    def pieces(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        ids, lengths = _tokenizer(shared.value).joined_ids(texts)
+        ids = np.insert(ids, np.cumsum(lengths), end_id)
+        lengths = lengths.astype("i8") + 1
+        pieces = -(-lengths // capacity)
+        document = np.repeat(np.arange(len(lengths)), pieces)
+        piece = np.arange(len(document)) - (np.cumsum(pieces) - pieces)[document]
+        start = piece * capacity
+        length = np.minimum(capacity, lengths[document] - start)
+        places = np.concatenate([[0], 4 * np.cumsum(length)]).astype("<i4")
+        data = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(places), pa.py_buffer(ids)])
+        columns = [doc_ids.take(pa.array(document)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), data]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     @frugal
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(shared.value)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, size = [], 0
-            for doc_id, ids in zip(batch["doc_id"], tokenizer.ids([t or "" for t in batch["text"]])):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
-                size += len(ids)
-                if size > _BYTES_PER_STEP:
-                    yield pd.DataFrame(rows, columns=columns)
-                    rows, size = [], 0
-            yield pd.DataFrame(rows, columns=columns)
-        tokenizer.known = {}  # the worker lives on and needs its memory for other work
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, PIECES)
+            texts = pc.fill_null(batch["text"], "")
+            step = np.cumsum(pc.binary_length(texts).to_numpy(), dtype="i8") // _BYTES_PER_STEP
+            cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(texts)]
+            for at, end in pairwise(cuts):
+                if end > at:
+                    yield pieces(batch["doc_id"][at:end], texts[at:end])
+        _tokenizer(shared.value).known = {}  # the worker lives on and needs its memory for other work
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
 
 
 class _Bins:

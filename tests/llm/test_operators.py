@@ -99,6 +99,14 @@ def test_words_are_encoded_like_whole_texts():
     assert list(tokenizer.ids(texts)) == tokenizer._encoded(texts)
 
 
+def test_a_word_is_encoded_once_in_any_case_and_before_any_marks(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = packing.WordTokenizer(file.read())
+    texts = ["Niño niño*** NIÑO;", "", "niño### (niño) niño's"]
+    assert list(tokenizer.ids(texts)) == tokenizer._encoded(texts)
+    assert set(tokenizer.known) - {""} == {"niño", "***", ";", "###", "(niño)", "niño's"}
+
+
 def test_language_on_held_out_texts():
     texts = [prose(i, 40, "abcde" if i % 2 else "defgh") for i in range(200)]
     classes = np.arange(200) % 2
