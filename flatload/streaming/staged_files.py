@@ -7,7 +7,8 @@ rows as a set per table, written under the batch's number (replacing any
 earlier attempt). Every ``MERGE_EVERY`` sets are merged into one of the next
 level: one parent row per order key, child rows without exact repeats. So the
 loaded tables are read from a few sets, however many batches there were, and
-every row is rewritten once per level.
+every row is rewritten once per level. A batch itself looks for no repeats: the
+merge or the read that follows does so over several batches at once.
 """
 
 from __future__ import annotations
@@ -90,13 +91,13 @@ def ingest_arriving_files(spark: SparkSession, landing: str, spec: NestedSpec, r
         session = batch.sparkSession
         raw = batch.select("file_path", "_block", F.monotonically_increasing_id().alias("_rid"), "line")
         lines = number_lines(raw).withColumn("table_name", F.regexp_extract("file_path", table_pattern, 1)).persist()
-        arrived = lines.groupBy("table_name").agg(F.count_distinct("file_path").cast("long").alias("files")).collect()
+        arrived = lines.where("line_number = 1").groupBy("table_name").agg(F.count("*").alias("files")).collect()
 
         def load(table: str) -> None:
             if table in {r["table_name"] for r in arrived}:
                 rows = parse_delimited(lines.where(F.col("table_name") == table), staged_schema(spec, table), sep,
                                        keep_position=table == spec.parent_table)
-                write_batch(_reduced(rows, spec, table), f"{root}/rows/{table}/level=0", batch_id)
+                write_batch(rows, f"{root}/rows/{table}/level=0", batch_id)
             level, span = 1, merge_every
             while (batch_id + 1) % span == 0:
                 step = span // merge_every

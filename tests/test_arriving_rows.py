@@ -25,6 +25,22 @@ def test_last_batch_is_found(spark, scratch):
         assert feeds.last_batch(spark, scratch) == i
 
 
+def test_lines_are_numbered_without_a_shuffle(spark, scratch):
+    for name in "ab":
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write(f"head\n{name}1\n{name}2\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with files too large to broadcast
+    try:
+        lines = read_text_lines(spark, scratch)
+        rows = sorted((r.line_number, r.line) for r in lines.collect())
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows == [(1, "head"), (1, "head"), (2, "a1"), (2, "b1"), (3, "a2"), (3, "b2")]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_later_reads_parse_no_earlier_file(spark, scratch, monkeypatch):
     landing, root, checkpoint = (f"{scratch}/{name}" for name in ("landing", "loaded", "checkpoint"))
 
