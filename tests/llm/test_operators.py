@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatload.llm import chat, fingerprints, language, mixing, packing, repeats, scoring, simhash, toxicity, vectors
+from flatload.llm.tables import written
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
 
@@ -208,6 +210,28 @@ def test_repeats_match_brute_force(spark, monkeypatch, texts_per_name):
         assert bytes(out.kept[i]) == bytes(c for q, c in enumerate(d) if q not in gone)
 
 
+def test_passages_of_over_50_words_are_cut(spark):
+    # Made-up texts: 55 short words, and one string of few words, shared by two documents each.
+    passage = " ".join(f"w{i:03d}" for i in range(55))
+    few_words = " ".join(str(i) * 30 for i in range(8))
+    texts = [f"{prose(i, 60)}{i}{shared}{i}{prose(10 + i, 60)}" for i, shared in enumerate([passage, passage, few_words, few_words])]
+    assert len(passage) < 400 and len(few_words) > 200
+    left = {r.doc_id: r.text for r in repeats.cut_repeats(documents(spark, enumerate(texts))).select("doc_id", "text").collect()}
+    assert left == {**dict(enumerate(texts)), 1: texts[1].replace(passage, "")}
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    before = shuffled()
+    assert written(spark.range(1000).repartition(3, "id"), "shuffled").count() == 1000
+    ends = time.time() + 10
+    while shuffled() - before and time.time() < ends:
+        time.sleep(0.2)
+    # The count above shuffles one number for each task of its own.
+    assert sum(os.path.getsize(f) for f in shuffled() - before if os.path.exists(f)) < 1000
+
+
 @pytest.mark.parametrize("texts_per_name", [2000, 1])
 def test_repeated_rows_keep_first_passages(spark, monkeypatch, texts_per_name):
     monkeypatch.setattr(repeats, "TEXTS_PER_NAME", texts_per_name)
