@@ -16,17 +16,15 @@ ranges of contexts, and the answers are joined back to the chunks.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatload.llm.folds import fold
-from flatload.llm.tables import read_table, written
+from flatload.llm.tables import frugally, read_table, written
 
 DEPTH = 5
 
@@ -38,8 +36,19 @@ _LOWER = bytes(c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in r
 _HALF = np.log(0.5)
 
 
-def words(text: str | None) -> list[bytes]:
-    return [w for w in (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split(b" ") if w]
+def plain(text: str | None) -> bytes:
+    """The text in the form that is scored."""
+    data = (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).strip(b" ")
+    return (b" ".join(data.split()) if b"  " in data else data) + b"\n"
+
+
+def _steps(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+    """The rows with their plain texts, a few at a time: arrays over all bytes take far more memory than these.
+
+    However short the texts, fewer than 65,536 come at a time.
+    """
+    for _, some in rows.groupby(rows["text"].map(lambda t: len(t or "") + 17).cumsum() // _STEP):
+        yield some, [plain(t) for t in some["text"]]
 
 
 def strings(texts: list[bytes]) -> np.ndarray:
@@ -48,13 +57,43 @@ def strings(texts: list[bytes]) -> np.ndarray:
     The nearest context byte is the most significant, the predicted byte the least.
     Texts start in the context of line breaks.
     """
-    data = np.frombuffer(b"".join(b"\n" * DEPTH + t for t in texts), np.uint8).astype(np.int64)
-    found = data[DEPTH:].copy()
-    for back in range(1, DEPTH + 1):
-        found |= data[DEPTH - back : len(data) - back] << (8 * (DEPTH + 1 - back))
+    data = b"\n" * (DEPTH + 1) + b"".join(texts) + b"\n"
     sizes = np.array([len(t) for t in texts])
-    begins = np.cumsum(sizes + DEPTH) - sizes - DEPTH
-    return found[np.arange(sizes.sum()) + np.repeat(begins - (np.cumsum(sizes) - sizes), sizes)]
+    # Eight bytes each: one too many, the context, the byte itself and the one after it.
+    around = np.ndarray((sizes.sum(),), "<i8", data, 0, (1,))
+    found = (around & ((1 << 8 * (DEPTH + 1)) - 256)) | ((around >> 8 * (DEPTH + 1)) & 255)
+    begins = np.cumsum(sizes) - sizes
+    for place in range(DEPTH):
+        at = begins[sizes > place] + place
+        before = (1 << 8 * (DEPTH + 1 - place)) - 256
+        found[at] = (found[at] & ~before) | (int.from_bytes(b"\n" * 8) & before)
+    return found
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Numbers whose every bit depends on all bits of the given ones."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word and end in order, and how many of them each text has."""
+    joined = b"".join(texts)
+    data = np.frombuffer(joined, np.uint8)
+    space, end = data == 32, data == 10
+    starts = np.flatnonzero(end | (~space & np.append(True, (space | end)[:-1])))
+    following = np.append(starts[1:], len(data))
+    sizes = following - space[following - 1] - starts
+    # Words are hashed in pieces of eight bytes, each together with its place in the word.
+    pieces = (sizes + 7) // 8
+    begins = np.cumsum(pieces) - pieces
+    place = 8 * (np.arange(pieces.sum()) - np.repeat(begins, pieces))
+    piece = np.ndarray((len(data),), "<u8", joined + bytes(8), 0, (1,))[np.repeat(starts, pieces) + place]
+    unused = 8 * np.maximum(8 - (np.repeat(sizes, pieces) - place), 0).astype(np.uint64)
+    piece = (piece << unused) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    keys = _mixed(np.add.reduceat(_mixed(piece), begins) + sizes.astype(np.uint64))
+    return keys.view(np.int64), np.diff(np.flatnonzero(end[starts]), prepend=-1)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -129,34 +168,53 @@ def _predict(top: list[Level]) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return run
 
 
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several pairs of keys and counts as one."""
+    keys, back = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(back, np.concatenate([n for _, n in parts]), len(keys))
+
+
 def _needs(chunk: pd.DataFrame) -> pd.DataFrame:
     """The strings and words of one chunk, each with its count in the training texts."""
-    number, found = chunk["chunk"].iloc[0], []
-    for learned in (True, False):
-        seen: Counter = Counter()
-        texts = []
-        for text in chunk["text"][chunk["learned"] == learned]:
-            own = words(text)
-            seen.update(own)
-            seen[b"\n"] += 1
-            texts.append(b" ".join(own) + b"\n")
-        ends = np.cumsum([len(t) for t in texts]) // _STEP
-        for step in np.unique(ends):
-            keys, counts = np.unique(strings([texts[i] for i in np.flatnonzero(ends == step)]), return_counts=True)
-            found.append((False, keys, counts * learned))
-        found.append((True, _word_keys(seen), np.fromiter(seen.values(), np.int64, len(seen)) * learned))
     out = []
-    for is_word in (False, True):
-        keys = np.concatenate([np.zeros(0, np.int64), *(k for w, k, _ in found if w == is_word)])
-        keys, back = np.unique(keys, return_inverse=True)
-        counts = np.bincount(back, np.concatenate([np.zeros(0), *(n for w, _, n in found if w == is_word)]), len(keys))
-        out.append(pd.DataFrame({"chunk": number, "is_word": is_word, "key": keys, "n": counts.astype(np.int64)}))
+    for is_word, keys_of in ((False, strings), (True, lambda texts: tokens(texts)[0])):
+        parts = []
+        for learned, rows in chunk.groupby("learned"):
+            for _, texts in _steps(rows):
+                keys, counts = np.unique(keys_of(texts), return_counts=True)
+                parts.append((keys, counts * learned))
+                # Most steps repeat what others have; kept apart, they would take several times the memory.
+                parts = [_summed(parts)] if len(parts) == 8 else parts
+        keys, counts = _summed(parts)
+        out.append(pd.DataFrame({"chunk": chunk["chunk"].iloc[0], "is_word": is_word, "key": keys, "n": counts.astype(np.int64)}))
     return pd.concat(out)
 
 
-def _word_keys(found: list[bytes] | Counter) -> np.ndarray:
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(w) for w in found), np.uint64, len(found)).view(np.int64)
+def _scores(chunk: pd.DataFrame, known: pd.DataFrame, train_tokens: int, train_kinds: int) -> pd.DataFrame:
+    """The scores of one chunk's texts; ``known`` has the value of every string and the count of every word in them."""
+    known = known.sort_values("key")
+    is_word, keys, values = (known[c].to_numpy() for c in ("is_word", "key", "value"))
+    string_keys, string_values, word_keys, word_counts = keys[~is_word], values[~is_word], keys[is_word], values[is_word]
+    out = []
+    for rows, texts in _steps(chunk):
+        of_word, n_tokens = tokens(texts)
+        kinds, back = np.unique(of_word, return_inverse=True)
+        counts = word_counts[np.searchsorted(word_keys, kinds)][back]
+        firsts = np.cumsum(n_tokens) - n_tokens
+        sizes = np.array([len(t) for t in texts])
+        # Sorted, equal strings are looked up once; the low bits tell whose they are.
+        mine = np.sort((strings(texts).astype(np.uint64) << np.uint64(16)) | np.repeat(np.arange(len(texts), dtype=np.uint64), sizes))
+        keys = (mine >> np.uint64(16)).view(np.int64)
+        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        found = np.repeat(string_values[np.searchsorted(string_keys, keys[new])], np.diff(new, append=len(keys)))
+        score = np.bincount((mine & np.uint64(0xFFFF)).view(np.int64), found, len(texts))
+        out.append(pd.DataFrame({
+            "doc_id": rows["doc_id"], "learned": rows["learned"], "n_tokens": n_tokens,
+            "n_known": np.add.reduceat(counts > 0, firsts, dtype=np.int64), "train_tokens": train_tokens,
+            "base_score": np.add.reduceat(np.log10((counts + 1) / (train_tokens + train_kinds + 1)), firsts),
+            "score": score, "bits_per_byte": -score / np.log10(2) / sizes,
+        }))
+    return pd.concat(out)
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -171,61 +229,33 @@ def score_documents(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce("learned", F.lit(False)).alias("learned"))
     size = rows.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "learned"), F.lit(1 + size // CHUNK_CHARACTERS)))
-    needs = written(chunked.groupBy("chunk").applyInPandas(_needs, "chunk long, is_word boolean, key long, n long"), "needed-strings")
+    needs = chunked.groupBy("chunk").applyInPandas(lambda chunk: frugally(_needs, chunk), "chunk long, is_word boolean, key long, n long")
+    needs = written(needs, "needed-strings")
     counts = written(needs.groupBy("is_word", "key").agg(F.sum("n").alias("n")), "string-counts")
-    tokens, kinds, number = counts.agg(
+    train_tokens, train_kinds, number = counts.agg(
         F.coalesce(F.sum(F.when(F.col("is_word"), F.col("n"))), F.lit(0)), F.count_if(F.col("is_word") & (F.col("n") > 0)), F.count_if(~F.col("is_word"))
     ).first()
 
     # A part holds whole subtrees: all strings whose two nearest context bytes agree.
     near = F.shiftright("key", 8 * (DEPTH - 1))
     parts = counts.where("not is_word").select("key", "n", F.pmod(F.xxhash64(near), F.lit(1 + number // PART_STRINGS)).alias("part"))
-    summary = parts.groupBy("part").applyInPandas(_summary, "context long, zeros double, ones double, weighted double")
+    summary = parts.groupBy("part").applyInPandas(lambda part: frugally(_summary, part), "context long, zeros double, ones double, weighted double")
     # One row per context byte and decision: 65,280 at most.
     shorter = F.shiftleft(F.shiftright("context", 16), 8).bitwiseOR(F.col("context").bitwiseAND(F.lit(255)))
     one = summary.groupBy(shorter.alias("key")).agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "weighted"))).orderBy("key").toPandas()
     first = Level(*(one[c].to_numpy() for c in ("key", "zeros", "ones", "weighted")))
     top = [first, Level(first.keys & 255, first.zeros, first.ones, first.weighted)]
 
-    answers = parts.groupBy("part").applyInPandas(_predict(top), "is_word boolean, key long, value double")
+    predict = _predict(top)
+    answers = parts.groupBy("part").applyInPandas(lambda part: frugally(predict, part), "is_word boolean, key long, value double")
     answers = answers.unionByName(counts.where("is_word").select("is_word", "key", F.col("n").cast("double").alias("value")))
     answered = needs.select("chunk", "is_word", "key").join(answers, ["is_word", "key"])
 
-    def run(chunk: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        known = known.sort_values("key")
-        apart = {w: (k["key"].to_numpy(), k["value"].to_numpy()) for w, k in known.groupby("is_word")}
-        look = lambda is_word, keys: apart[is_word][1][np.searchsorted(apart[is_word][0], keys)]
-        out = []
-        # Texts are taken apart a few at a time; their words need far more memory than they do.
-        for _, texts in chunk.groupby(chunk["text"].map(lambda t: len(t or "")).cumsum() // _STEP):
-            found = [[*words(text), b"\n"] for text in texts["text"]]
-            kinds_here = list(set().union(*found))
-            seen = dict(zip(kinds_here, look(True, _word_keys(kinds_here))))
-            data = [b" ".join(own[:-1]) + b"\n" for own in found]
-            sizes = np.array([len(d) for d in data])
-            scores = np.zeros(len(data))
-            ends = np.cumsum(sizes) // _STEP
-            for step in np.unique(ends):
-                part = np.flatnonzero(ends == step)
-                # Sorted, the strings go through the table in order; the low bits tell whose they are.
-                keys = strings([data[i] for i in part]).astype(np.uint64) << np.uint64(16)
-                for low in range(0, len(part), 1 << 16):
-                    some = part[low : low + (1 << 16)]
-                    first, last = sizes[part[:low]].sum(), sizes[part[: low + (1 << 16)]].sum()
-                    mine = np.sort(keys[first:last] | np.repeat(np.arange(len(some), dtype=np.uint64), sizes[some]))
-                    values = look(False, (mine >> np.uint64(16)).astype(np.int64))
-                    scores[some] = np.bincount((mine & np.uint64(0xFFFF)).astype(np.int64), values, len(some))
-            for i, own in enumerate(found):
-                counts_here = np.fromiter(map(seen.__getitem__, own), float, len(own))
-                base = np.log10((counts_here + 1) / (tokens + kinds + 1)).sum()
-                out.append((
-                    texts["doc_id"].iloc[i], texts["learned"].iloc[i], len(own), int((counts_here > 0).sum()), tokens, base,
-                    scores[i], -scores[i] / np.log10(2) / sizes[i],
-                ))
-        return pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
+    def scores(chunk: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        return frugally(_scores, chunk, known, train_tokens, train_kinds)
 
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    return chunked.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInPandas(run, schema)
+    return chunked.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInPandas(scores, schema)
 
 
 def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:

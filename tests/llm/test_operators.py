@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import time
 
 import numpy as np
@@ -248,6 +249,19 @@ def test_repeated_rows_keep_first_passages(spark, monkeypatch, texts_per_name):
     assert len(out) == 8 and all(bytes(k) == kept[i] for i, k in zip(out.doc_id, out.kept))
 
 
+def test_words_and_strings_are_told_apart_in_arrays():
+    odd = ["", None, "  A  b\t\nC ", "\x00a a\x00 a", "é ü  É", "x" * 17 + " " + "x" * 16, "abcdefgh abcdefghi", "abcdefghi", " \r\n "]
+    texts = [scoring.plain(t) for t in odd]
+    own = [[w.encode() for w in re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate({c: c + 32 for c in range(65, 91)}))] + [b"\n"] for t in odd]
+    assert texts == [b" ".join(words[:-1]) + b"\n" for words in own]
+    keys, sizes = scoring.tokens(texts)
+    found = [w for words in own for w in words]
+    assert list(sizes) == [len(words) for words in own] and len(keys) == len(found)
+    assert len(set(zip(keys, found))) == len(set(keys)) == len(set(found))
+    context = lambda t, i: (b"\n" * scoring.DEPTH + t)[i : i + scoring.DEPTH]
+    assert list(scoring.strings(texts)) == [int.from_bytes(context(t, i)[::-1] + t[i : i + 1]) for t in texts for i in range(len(t))]
+
+
 def test_context_tree_gives_probabilities(spark):
     learned = scoring.strings([b"abracadabra abracadabra\n"])
     context = int(learned[8]) & ~255
