repair_target_tables: write tables in folders by key in one pass

Symptom: Repairing the loaded tables read 17.4 million rows for 1.8 million stored ones, and ran the joins that form the new folders twice.
Evidence: Each write by folder first evaluated all its rows to find balanced ranges, evaluated the last stage again to write them, and then scanned the written files to learn which folders had rows.
Fix: Rows are gathered by the hash of their folder, and adaptive execution splits large folders over several tasks, so no ranges are needed. The names of the written files tell the folders.
Effect: at 1 GB of input CPU 1421 -> 1042 s, shuffle 3.24 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.30 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4504 -> 3423 s, shuffle 27.83 -> 26.97 GB, spill 0.00 -> 0.00 GB, read 15.39 -> 13.46 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 570 -> 654 MB.

@@ -11,6 +11,7 @@ so they see all tables of one version or all of the next, also when a run stops
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from functools import partial
@@ -49,9 +50,11 @@ class Draft:
         """Write ``df`` to new folders of ``table``; gives each folder that has rows."""
         name = uuid.uuid4().hex
         path = f"{self.store.root}/{table}/{WRITE}={name}"
-        files.write_parquet(df.withColumn(FOLDER, self.store.folder()), path, mode="errorifexists", partition_by=[FOLDER])
-        found = files.read_if_there(self.store.spark, path)
-        return [] if found is None else [(r[0], name) for r in found.select(FOLDER).distinct().collect()]
+        rows = df.withColumn(FOLDER, self.store.folder())
+        files.write_parquet(rows, path, mode="errorifexists", partition_by=[FOLDER], few_folders=True)
+        # The names of the files tell the folders, so no row is read back.
+        written = self.store.spark.read.schema(rows.schema).parquet(path).inputFiles()
+        return [(folder, name) for folder in sorted({int(re.search(rf"/{FOLDER}=(\d+)/", file)[1]) for file in written})]
 
     def append(self, table: str, df: DataFrame) -> None:
         schema, parts = self.held.get(table, (df.schema, []))

@@ -63,3 +63,24 @@ def test_a_failed_write_leaves_the_version(spark, store):
     with pytest.raises(Exception, match="stopped"):
         store.publish(tables)
     assert store.current() == 1 and set(store.tables()) == set(q.LOADED)
+
+
+def test_a_write_evaluates_its_rows_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(str(i), "A") for i in range(100)], 3).map(counted).toDF("stonumber string, destinationpoint string")
+    store = KeyedTables(spark, scratch, q.KEY)
+    store.publish({"T": rows})
+    assert seen.value == 100 and store.tables()["T"].count() == 100
+
+
+def test_missing_keys_repeats_and_a_large_order_are_stored_whole(spark, scratch):
+    rows = [(None, None, 1), (None, "A", None), ("", "A", 1), ("1", "A", 2), ("1", "A", 2), *(("2", "A", i) for i in range(200))]
+    table = spark.createDataFrame(rows, "stonumber string, destinationpoint string, quantity int")
+    store = KeyedTables(spark, scratch, q.KEY)
+    store.publish({"T": table.repartition(4), "EMPTY": table.limit(0)})
+    assert contents(store.tables()) == {"T": sorted(spark_rows(table), key=repr), "EMPTY": []}
